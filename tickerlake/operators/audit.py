@@ -70,8 +70,8 @@ def fetch_errors(requests: DataFrame) -> DataFrame:
                     "error_type", "error_msg", F.col("requested_at").alias("occurred_at")))
 
 
-def append_errors(log: DataFrame, errors: DataFrame) -> DataFrame:
-    """The error log plus ``errors`` under new, distinct ids above every stored id.
+def new_error_rows(log: DataFrame, errors: DataFrame) -> DataFrame:
+    """``errors`` under new, distinct ids above every stored id.
 
     Ids are numbered by (job_id, ticker, error_type, occurred_at) within each job and
     offset by the error counts of earlier jobs; the per-job counts table is small.
@@ -84,7 +84,12 @@ def append_errors(log: DataFrame, errors: DataFrame) -> DataFrame:
     new = (errors.join(offsets, "job_id")
            .select((base + F.col("_off") + F.row_number().over(w)).alias("error_id"),
                    *[c for c in schemas.ERROR_COLUMNS if c != "error_id"]))
-    return log.select(*schemas.ERROR_COLUMNS).unionByName(new)
+    return new
+
+
+def append_errors(log: DataFrame, errors: DataFrame) -> DataFrame:
+    """The error log, unchanged, plus ``errors`` under new ids."""
+    return log.select(*schemas.ERROR_COLUMNS).unionByName(new_error_rows(log, errors))
 
 
 def start_job(history: DataFrame, job_name: str, at=None) -> DataFrame:
