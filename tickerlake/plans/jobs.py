@@ -46,10 +46,12 @@ class JobRun:
         self.task = job_name
 
     def open(self) -> int:
+        """Append a 'running' row under the next job id (one writer is assumed)."""
         history = self.store.read("etl_job_history")
-        updated = audit.start_job(history, self.job_name, self.at).checkpoint(eager=True)
-        self.job_id = updated.select(F.max("job_id")).first()[0]
-        self.store.write(updated, "etl_job_history")
+        self.job_id = (history.select(F.coalesce(F.max("job_id"), F.lit(0))).first()[0]) + 1
+        row = audit.start_job(history.limit(0), self.job_name, self.at).select(
+            F.lit(self.job_id).cast("long").alias("job_id"), *schemas.JOB_COLUMNS[1:])
+        self.store.append(row, "etl_job_history")
         return self.job_id
 
     def at_step(self, step: str, task: str) -> None:
@@ -58,8 +60,7 @@ class JobRun:
     def log_errors(self, errors: DataFrame) -> None:
         """Append error rows (job_id, ticker, step, task, type, msg, occurred_at)."""
         log = self.store.read("etl_error_log")
-        new = audit.new_error_rows(log, errors).checkpoint(eager=True)
-        self.store.append(new, "etl_error_log")
+        self.store.append(audit.new_error_rows(log, errors), "etl_error_log")
 
     def finish(self, total: int, success: int, failed: int) -> None:
         status = "partial_success" if failed > 0 else "success"
@@ -113,18 +114,20 @@ def _read_years(store: Store, name: str, years: list[int]) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def merge_prices_into(store: Store, batch: DataFrame, run_at=None) -> None:
+def merge_prices_into(store: Store, batch: DataFrame, run_at=None,
+                      years: list[int] | None = None) -> None:
     """Upsert the batch into the stored prices, rewriting only the touched years."""
-    years = _years(batch)
+    years = _years(batch) if years is None else years
     if not years:
         return
     stored = _read_years(store, "daily_stock_price", years)
     store.replace_years(merge.upsert_prices(stored, batch, run_at), "daily_stock_price")
 
 
-def merge_indicators_into(store: Store, rows: DataFrame, run_at=None) -> None:
+def merge_indicators_into(store: Store, rows: DataFrame, run_at=None,
+                          years: list[int] | None = None) -> None:
     """Upsert indicator rows into the stored indicators, rewriting only the touched years."""
-    years = _years(rows)
+    years = _years(rows) if years is None else years
     if not years:
         return
     stored = _read_years(store, "daily_stock_indicator", years)
@@ -148,27 +151,31 @@ def refresh_prices(store: Store, landed: DataFrame | None = None,
         run.at_step("extract", "select_refresh_bars")
         batch = incremental.select_refresh_bars(landed, plan).checkpoint(eager=True)
         run.at_step("load", "validate_price_batch")
-        breaches = quality.validate_price_batch(batch)
-        n_bad = breaches.count()
-        if n_bad:
-            raise BatchRejected(f"{n_bad} storage rule breaches in the refresh batch")
-        run.at_step("transform", "compute_indicators")
-        rows = incremental.compute_indicators(batch, plan, prices).checkpoint(eager=True)
-        run.at_step("load", "upsert_indicators")
-        merge_indicators_into(store, rows, at)
-        run.at_step("load", "upsert_prices")
-        merge_prices_into(store, batch, at)
+        broken = None
+        for rule in quality.batch_rules().values():
+            broken = rule if broken is None else broken | rule
+        stats = batch.agg(F.count_if(broken).alias("bad"),
+                          F.count_distinct("ticker").alias("tickers"),
+                          F.collect_set(F.year("trade_date")).alias("years")).first()
+        if stats.bad:
+            raise BatchRejected(f"{stats.bad} refresh batch rows break a storage rule")
+        years = sorted(stats.years)
+        if years:
+            run.at_step("transform", "compute_indicators")
+            rows = incremental.compute_indicators(batch, plan, prices).checkpoint(eager=True)
+            run.at_step("load", "upsert_indicators")
+            merge_indicators_into(store, rows, at, years)
+            run.at_step("load", "upsert_prices")
+            merge_prices_into(store, batch, at, years)
         n_failed = 0
         if log_fetch_errors:
             run.at_step("load", "append_errors")
-            errors = audit.fetch_errors(requests).checkpoint(eager=True)
+            errors = audit.fetch_errors(requests)
             n_failed = errors.count()
             if n_failed:
                 run.log_errors(errors)
         run.at_step("load", "finish_job")
-        total = plan.count()
-        success = batch.select("ticker").distinct().count()
-        run.finish(total, success, n_failed)
+        run.finish(plan.count(), stats.tickers, n_failed)
         return run.job_id
 
 
