@@ -87,9 +87,14 @@ def compute_indicators(batch: DataFrame, plan: DataFrame, prices: DataFrame) ->
     """
     new = batch.select("ticker", "trade_date", to_price("adj_close_price").alias("adj_close_price"),
                        "volume", F.lit(True).alias("_new"))
-    tail = history_tail(prices, plan)
-    old = (tail.join(batch.select(*schemas.KEY), schemas.KEY, "left_anti")
-           .select("ticker", "trade_date", "adj_close_price", "volume", F.lit(False).alias("_new")))
-    series = new.unionByName(old)
+    old = history_tail(prices, plan).select("ticker", "trade_date", "adj_close_price", "volume",
+                                            F.lit(False).alias("_new"))
+    # A batch row replaces the stored row of its date: within the per-ticker ordering the
+    # batch row sorts last among rows of one date, and only the last row of a date stays.
+    w = Window.partitionBy("ticker").orderBy("trade_date", "_new")
+    nxt = F.lead("trade_date").over(w)
+    series = (new.unionByName(old).select("*", nxt.alias("_next"))
+              .where(F.col("_next").isNull() | (F.col("_next") != F.col("trade_date")))
+              .drop("_next"))
     return (with_indicators(series).where(F.col("_new"))
             .select(*schemas.INDICATOR_COLUMNS))
