@@ -35,8 +35,10 @@ def refresh_start_dates(prices: DataFrame, rows: int = schemas.REFRESH_ROWS) ->
     w = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
     ranked = (prices.where(F.col("trade_date").isNotNull())
               .select("ticker", "trade_date", F.dense_rank().over(w).alias("_r")))
-    return (ranked.where(F.col("_r") == rows)
-            .select("ticker", F.col("trade_date").alias("refresh_start_date")).distinct())
+    # Repeats of that date share the rank; a per-ticker aggregate keeps one of them and
+    # reuses the window's partitioning on ticker, so it adds no exchange.
+    return (ranked.where(F.col("_r") == rows).groupBy("ticker")
+            .agg(F.max("trade_date").alias("refresh_start_date")))
 
 
 def plan_refresh(company: DataFrame, prices: DataFrame,
