@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import (chunked_bpe, host_quality, language_profiles, secret_links,
-                            source_mix, token_planes, url_filter)
+from tickerlake.llm import (chunked_bpe, graph_neighbours, host_quality, language_profiles,
+                            near_duplicates, secret_links, sentence_spans, source_mix,
+                            token_planes, url_filter)
 from tickerlake.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -89,3 +90,20 @@ def byte_bpe_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", chunked_bpe.n_tokens(ids).alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2(chunked_bpe.decoder(ranks)(ids), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_duplicates.duplicate_classes(_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier place of the corpus holds."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return sentence_spans.remove_repeated_passages(docs)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth vector, searched among all."""
+    return graph_neighbours.nearest_neighbours(
+        _table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
