@@ -6,17 +6,19 @@ from Poisson processes: each shingle sends points over its weight, which is cut
 that double in length, and every register keeps its earliest point. Two registers agree with
 a chance equal to the overlap. Bands of registers propose pairs, and the multisets decide.
 
-Equal texts are one node from the start. Within a band's bucket the nodes are compared with
-the smallest one, not with each other. What is still in separate classes after that meets a
-member of each other class in its bucket, until no new link appears. So a group of n copies
-costs about n comparisons, and links between separate groups are still found.
+Equal texts are one node from the start. In each bucket of a band, nodes are compared with the
+bucket's most popular node, the one that meets most others in all its buckets; of a text and
+its altered copies, that is the text itself. Then every node meets the most popular members of
+up to four other classes in each of its buckets, again and again until no new link appears. So
+a group of n copies costs a multiple of n comparisons, not of its pairs, while the small
+buckets that two texts have to themselves are compared in full.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
@@ -27,6 +29,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_REGISTERS = 5
+CLASSES_MET = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -130,8 +133,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(F.arrow_udf(overlaps, "double")("left", "right") >= similarity).select("a", "b")
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+def _proposals(rooted: DataFrame, classes: int) -> DataFrame:
+    """Pairs (a, b) of every node with the most popular members of other classes in its buckets."""
+    best = Window.partitionBy("bucket").orderBy(F.desc("popularity"), "node")
+    hubs = (rooted.groupBy("bucket", "root").agg(
+                F.max_by("node", "popularity").alias("node"), F.max("popularity").alias("popularity"))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= classes)
+            .select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root")))
+    return rooted.join(hubs, "bucket").where("root <> hub_root").select(
+        F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
 
 
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -151,26 +161,23 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("hub"))
-    members = buckets.join(hubs.where("n > 1"), "bucket").select("bucket", "node", "hub").checkpoint()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    popular = F.shiftleft(F.sum("n"), 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20))
+    members = (buckets.join(sizes, "bucket").groupBy("node")
+               .agg(popular.alias("popularity"), F.collect_list("bucket").alias("buckets"))
+               .select("node", "popularity", F.explode("buckets").alias("bucket")).checkpoint())
     shared = nodes.join(members.select("node").distinct(), "node").select(
         "node", "text_key", F.col("first_id").alias("doc_id"))
     sets = (docs.join(shared, ["text_key", "doc_id"]).dropDuplicates(["text_key", "doc_id"])
             .select("node", F.arrow_udf(shingle_sets, "binary")("text").alias("shingles")).checkpoint())
 
-    pairs = members.where("node <> hub").select(*_ordered(F.col("node"), F.col("hub"))).distinct()
-    compared = pairs = pairs.checkpoint()
-    links = _similar(pairs, sets, similarity).checkpoint()
+    rooted = members.withColumn("root", F.col("node"))
+    compared = _proposals(rooted, 1).checkpoint()
+    links = _similar(compared, sets, similarity).checkpoint()
     while True:
         roots = connected_components(links)
-        rooted = members.join(roots, "node", "left").select(
-            "bucket", "node", F.coalesce("root", "node").alias("root"))
-        others = rooted.groupBy("bucket", "root").agg(F.min("node").alias("other"))
-        split = others.groupBy("bucket").count().where("count > 1").select("bucket")
-        others = others.join(split, "bucket").withColumnRenamed("root", "other_root")
-        pairs = (rooted.join(others, "bucket").where("root <> other_root")
-                 .select(*_ordered(F.col("node"), F.col("other"))).distinct()
-                 .join(compared, ["a", "b"], "left_anti").checkpoint())
+        rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        pairs = _proposals(rooted, CLASSES_MET).join(compared, ["a", "b"], "left_anti").checkpoint()
         found = _similar(pairs, sets, similarity).checkpoint()
         if found.isEmpty():
             break
