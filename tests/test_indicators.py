@@ -101,3 +101,33 @@ def test_refresh_start_dates_need_two_dates(spark):
     got = {r.ticker: r.refresh_start_date
            for r in incremental.refresh_start_dates(rows).collect()}
     assert got == {"C": DAY0 + dt.timedelta(days=1), "B": DAY0}
+
+
+def test_averages_after_leading_nulls(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tickerlake.operators.indicators import with_indicators
+    closes = [None, None, 1, 2, 3, 4, 5]
+    rows = [("X", dt.date(2026, 1, i + 1), None if c is None else Decimal(c), 1)
+            for i, c in enumerate(closes)]
+    frame = spark.createDataFrame(
+        rows, "ticker string, trade_date date, adj_close_price decimal(12,4), volume bigint")
+    got = [r.ma5 for r in with_indicators(frame).orderBy("trade_date").collect()]
+    assert got == [None] * 6 + [Decimal(3)]
+
+
+def test_a_stored_row_without_creation_time_keeps_none(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tickerlake import schemas
+    from tickerlake.operators import merge
+    day, price = dt.date(2026, 1, 1), [Decimal(1)] * 5
+    stored = spark.createDataFrame([("X", day, *price, 1, True, None)], schemas.DAILY_STOCK_PRICE)
+    batch = stored.drop("created_at").withColumn("ticker", stored.ticker).union(
+        spark.createDataFrame([("Y", day, *price, 1, True, None)], schemas.DAILY_STOCK_PRICE)
+        .drop("created_at"))
+    at = dt.datetime(2027, 1, 1)
+    got = {r.ticker: r.created_at for r in merge.upsert_prices(stored, batch, at).collect()}
+    assert got["X"] is None and got["Y"] is not None

@@ -79,3 +79,31 @@ def test_archive_replaces_only_the_years_that_receive_rows(spark, tmp_path):
     out = {r.trade_date.year: r.adj_close_price
            for r in jobs.compact_landed_bars(store, later).collect()}
     assert out == {2025: 1.0, 2026: 2.0}
+
+
+def test_first_load_into_an_empty_store(spark, data_dir, tmp_path):
+    source = str(data_dir / "sf0.001")
+    store = Store(spark, str(tmp_path / "new"))
+    for table in ("landed_bars", "bar_requests", "constituent_pages", "profile_responses"):
+        store.write(load(spark, source, table), table)
+    store.create_tables()
+    assert store.read("daily_stock_price").count() == 0
+    jobs.refresh_companies(store, at=T1)
+    jobs.refresh_prices(store, at=T1)
+    prices, indicators = store.read("daily_stock_price"), store.read("daily_stock_indicator")
+    assert prices.count() == indicators.count() > 0
+    assert store.read("company").where("is_active").count() > 0
+
+
+def test_archive_keeps_earlier_landings_of_a_year(spark, tmp_path):
+    def landing(day, close, at, request=1):
+        return (request, 1, "MADEUP", day, close, close, close, close, close, 10.0, at)
+    store = Store(spark, str(tmp_path / "archive"))
+
+    def archive(*rows):
+        out = jobs.compact_landed_bars(store, spark.createDataFrame(rows, schemas.LANDED_BARS))
+        return sorted((str(r.trade_date), float(r.close_price)) for r in out.collect())
+    archive(landing("2026-06-01", 5.0, T1))
+    both = archive(landing("2026-06-02", 6.0, T1), landing("2026-06-01", 7.0, T2))
+    assert both == [("2026-06-01", 7.0), ("2026-06-02", 6.0)]
+    assert archive(landing("2026-06-01", 5.0, T1)) == both

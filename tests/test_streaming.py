@@ -8,7 +8,8 @@ from tickerlake import schemas
 from tickerlake.plans import jobs
 from tickerlake.sources.tables import load
 from tickerlake.storage import Store
-from tickerlake.streaming.arrival import applied_runs, refresh_on_arrival
+from tickerlake.streaming.arrival import (LATE_BARS, applied_runs, apply_runs,
+                                          refresh_on_arrival)
 
 AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -45,6 +46,11 @@ def test_stream_equals_runs_applied_in_order(spark, data_dir, tmp_path):
     assert prices(streamed) == prices(batch)
     assert applied_runs(streamed) == set(runs)
 
+    # One more made-up bar of a run that was applied before arrives late.
+    late = streamed.read("landed_bars").limit(1).withColumn("request_id", F.lit(-1).cast("long"))
+    assert apply_runs(streamed, late, AT) == []
+    assert [r.request_id for r in spark.read.parquet(streamed.path(LATE_BARS)).collect()] == [-1]
+
     n_jobs = streamed.read("etl_job_history").count()
     refresh_on_arrival(streamed, checkpoint=str(tmp_path / "ckpt"), at=AT)
     assert streamed.read("etl_job_history").count() == n_jobs

@@ -62,6 +62,10 @@ def clean_bars(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+#: Columns that tell which landing of a bar is the newest.
+LANDING = ("landed_at", "request_id")
+
+
 def incomplete_bars(landed: DataFrame) -> DataFrame:
     """The landed rows that ``clean_bars`` drops, naming the missing fields."""
     missing = F.concat_ws(",", *[F.when(_missing(f), F.lit(f)) for f in REQUIRED_FIELDS])
@@ -74,12 +78,18 @@ def dedupe_landed_bars(landed: DataFrame) -> DataFrame:
     """One row per (ticker, trade_date): the newest complete landing.
 
     Newest is the latest landed_at, then the highest request_id. Incomplete rows never
-    win. ``max_by`` aggregates partially before the shuffle.
+    win.
+    """
+    return newest_bars(clean_bars(landed, keep=LANDING))
+
+
+def newest_bars(cleaned: DataFrame) -> DataFrame:
+    """The newest landing of each (ticker, trade_date) among cleaned bars.
+
+    ``max_by`` aggregates partially before the shuffle.
     """
-    cleaned = clean_bars(landed, keep=("landed_at", "request_id"))
-    values = [c for c in schemas.PRICE_COLUMNS if c not in schemas.KEY] + ["landed_at",
-                                                                            "request_id"]
-    best = F.max_by(F.struct(*values), F.struct("landed_at", "request_id"))
+    values = [c for c in schemas.PRICE_COLUMNS if c not in schemas.KEY] + list(LANDING)
+    best = F.max_by(F.struct(*values), F.struct(*LANDING))
     return (cleaned.groupBy(*schemas.KEY).agg(best.alias("b"))
             .select(*schemas.KEY, *[F.col(f"b.{c}").alias(c) for c in values]))
 
@@ -106,5 +116,5 @@ def quality_counts(landed: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["standardize_bars", "clean_bars", "incomplete_bars", "dedupe_landed_bars",
+__all__ = ["standardize_bars", "clean_bars", "incomplete_bars", "dedupe_landed_bars", "newest_bars", "LANDING",
            "batch_tickers", "quality_counts", "complete", "ohlc_valid"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.functions.numeric import to_price
-from tickerlake.operators.bars import dedupe_landed_bars
+from tickerlake.operators.bars import LANDING, clean_bars, newest_bars
 from tickerlake.operators.indicators import stored_series, with_indicators
 
 NO_DATA_TYPE = "NoDataReturned"
@@ -64,15 +64,15 @@ def history_tail(prices: DataFrame, plan: DataFrame, rows: int = schemas.HISTORY
 
 def select_refresh_bars(landed: DataFrame, plan: DataFrame) -> DataFrame:
     """Deduplicated clean landed bars of planned tickers, from their start date on."""
-    bars = dedupe_landed_bars(landed)
-    return (bars.join(plan.select("ticker", "start_date"), "ticker", "inner")
-            .where(F.col("trade_date") >= F.col("start_date"))
-            .select(*schemas.PRICE_COLUMNS))
+    bars = (clean_bars(landed, keep=LANDING)
+            .join(plan.select("ticker", "start_date"), "ticker", "inner")
+            .where(F.col("trade_date") >= F.col("start_date")))
+    return newest_bars(bars).select(*schemas.PRICE_COLUMNS)
 
 
 def missing_tickers(plan: DataFrame, landed: DataFrame) -> DataFrame:
     """Planned tickers with no landed row at all, as NoDataReturned fetch errors."""
-    return (plan.select("ticker").join(landed.select("ticker"), "ticker", "left_anti")
+    return (plan.select("ticker").join(landed.select("ticker").distinct(), "ticker", "left_anti")
             .select("ticker", F.lit("extract").alias("pipeline_step"),
                     F.lit(FETCH_TASK).alias("task_name"),
                     F.lit(NO_DATA_TYPE).alias("error_type"),

@@ -75,7 +75,7 @@ def with_indicators(series: DataFrame, price: str = "adj_close_price", volume: s
         u.alias("_u"),
         F.lag(u, 1).over(w).alias("_u_prev"),
         F.lag(F.col(volume), 1).over(w).alias("_v_prev"),
-        F.sum(u).over(running).alias("_cs"),
+        F.coalesce(F.sum(u).over(running), F.lit(0)).alias("_cs"),
         F.count(u).over(running).alias("_cn"),
     )
     averages = []

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import audit, companies, incremental, merge, quality
-from tickerlake.operators.bars import dedupe_landed_bars, incomplete_bars
+from tickerlake.operators.bars import dedupe_landed_bars, incomplete_bars, newest_bars
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.operators.reports import overlay_landings
-from tickerlake.storage import PARTITION_COLUMN, Store
+from tickerlake.storage import Store
 
 
 class BatchRejected(Exception):
@@ -107,20 +107,13 @@ def _years(df: DataFrame) -> list[int]:
                   if r[0] is not None)
 
 
-def _read_years(store: Store, name: str, years: list[int]) -> DataFrame:
-    """Rows of the given year partitions only (pruned at planning time)."""
-    df = store.spark.read.parquet(store.path(name)).where(F.col(PARTITION_COLUMN).isin(years))
-    schema = schemas.TABLES[name]
-    return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
 def merge_prices_into(store: Store, batch: DataFrame, run_at=None,
                       years: list[int] | None = None) -> None:
     """Upsert the batch into the stored prices, rewriting only the touched years."""
     years = _years(batch) if years is None else years
     if not years:
         return
-    stored = _read_years(store, "daily_stock_price", years)
+    stored = store.read("daily_stock_price", years)
     store.replace_years(merge.upsert_prices(stored, batch, run_at), "daily_stock_price")
 
 
@@ -130,7 +123,7 @@ def merge_indicators_into(store: Store, rows: DataFrame, run_at=None,
     years = _years(rows) if years is None else years
     if not years:
         return
-    stored = _read_years(store, "daily_stock_indicator", years)
+    stored = store.read("daily_stock_indicator", years)
     store.replace_years(merge.upsert_indicators(stored, rows, run_at), "daily_stock_indicator")
 
 
@@ -184,11 +177,11 @@ def refresh_companies(store: Store, at: dt.datetime | None = None) -> int:
     with audited(store, "company_etl", at) as run:
         pages = store.read("constituent_pages")
         responses = store.read("profile_responses")
-        run.at_step("extract", "get_company_list")
+        run.at_step("extract", "list_members")
         listed = companies.listed_tickers(pages).checkpoint(eager=True)
         run.at_step("extract", companies.PROFILE_TASK)
         profiles = companies.company_profiles(pages, responses).checkpoint(eager=True)
-        run.at_step("load", "load_company_info")
+        run.at_step("load", "update_companies")
         updated = merge.refresh_company_dimension(store.read("company"), listed, profiles)
         store.write(updated, "company")
         run.at_step("load", "append_errors")
@@ -214,10 +207,14 @@ def compact_landed_bars(store: Store, landed: DataFrame, name: str = "landed_bar
                         ) -> DataFrame:
     """Write the newest complete landing per (ticker, day) as a year-partitioned archive.
 
-    Only the years that receive rows are replaced; rerunning over the same landings
-    writes the same rows.
+    Landings are added to what the archive holds, and the newest one of a bar wins. Only the
+    years that receive rows are rewritten; rerunning over the same landings changes nothing.
     """
-    store.replace_years(dedupe_landed_bars(landed), name)
+    bars = dedupe_landed_bars(landed).checkpoint(eager=True)
+    if store.exists(name):
+        archived = store.read(name, _years(bars)).select(bars.columns)
+        bars = newest_bars(archived.unionByName(bars))
+    store.replace_years(bars, name)
     return store.read(name)
 
 

@@ -29,10 +29,21 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table under its known schema; a missing stored column is an error."""
-        df = self.spark.read.parquet(self.path(name))
+    def read(self, name: str, years: list[int] | None = None) -> DataFrame:
+        """Read a table under its known schema; a missing stored column is an error.
+
+        ``years`` limits a partitioned table to those years, before any file is opened.
+        """
         schema = schemas.TABLES.get(name)
+        try:
+            df = self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            # A partitioned table without rows has no files to take a schema from.
+            if schema is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.createDataFrame([], schema)
+        if years is not None:
+            df = df.where(F.col(PARTITION_COLUMN).isin(years))
         if schema is None:
             return df.drop(PARTITION_COLUMN) if name in schemas.YEAR_PARTITIONED else df
         missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -40,6 +51,12 @@ class Store:
             raise ValueError(f"table {name} lacks columns {missing}")
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def create_tables(self) -> None:
+        """Write every known table that does not exist yet, without rows."""
+        for name, schema in schemas.TABLES.items():
+            if not self.exists(name):
+                self.write(self.spark.createDataFrame([], schema), name)
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema

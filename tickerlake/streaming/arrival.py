@@ -7,7 +7,10 @@ each run restarts from the prices the earlier runs left. A progress table in the
 store records the runs applied, so a restarted stream resumes after the last applied
 run and never applies a run twice; the stream checkpoint tracks the files consumed.
 A run whose batch breaks a storage rule is recorded as a failed job and changes no
-data table; later runs still apply.
+data table; later runs still apply. Bars that land after their run was applied are kept in
+the table ``late_landed_bars``; the forced rebuild can take them from there.
+
+A micro-batch is written once, divided by run, so that each run reads only its own bars.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.plans.jobs import BatchRejected, refresh_prices
+from tickerlake.session import work_dir
 from tickerlake.storage import Store
 
 PROGRESS = "stream_progress"
+LATE_BARS = "late_landed_bars"
 
 
 def applied_runs(store: Store) -> set[int]:
@@ -37,10 +42,16 @@ def apply_runs(store: Store, batch: DataFrame, at: dt.datetime | None = None) ->
     Only the distinct run ids reach the driver; each run's refresh is a Spark job.
     """
     done = applied_runs(store)
-    runs = [r[0] for r in batch.select("run_id").distinct().collect() if r[0] is not None]
+    folder = work_dir(store.spark, "landed")
+    batch.withColumn("_run", F.col("run_id")).write.partitionBy("_run").parquet(folder)
+    batch = store.spark.read.parquet(folder)
+    runs = [r[0] for r in batch.select("_run").distinct().collect() if r[0] is not None]
+    if done.intersection(runs):
+        late = batch.where(F.col("_run").isin(sorted(done)))
+        store.append(late.select(*schemas.LANDED_BARS.names), LATE_BARS)
     applied = []
     for run_id in sorted(set(runs) - done):
-        landed = batch.where(F.col("run_id") == run_id)
+        landed = batch.where(F.col("_run") == run_id).select(*schemas.LANDED_BARS.names)
         requests = store.read("bar_requests").where(F.col("run_id") == run_id)
         try:
             refresh_prices(store, landed, requests, at)
