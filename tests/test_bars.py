@@ -19,8 +19,8 @@ def landed(spark, rows):
 
 
 TWO_DAYS = [
-    ("TEST", "2026-08-12", 200.0, 205.0, 198.0, 203.0, 203.0, 1000.0),
-    ("TEST", "2026-08-13", 201.0, 206.0, 199.0, 204.0, 204.0, 1100.0),
+    ("TEST", "2026-08-12", 41.5, 43.0, 40.25, 42.75, 42.75, 5200.0),
+    ("TEST", "2026-08-13", 42.5, 44.0, 41.0, 43.5, 43.5, 6100.0),
 ]
 
 
@@ -42,15 +42,15 @@ def test_missing_volume_drops_the_row(spark):
 
 
 def test_open_below_low_is_flagged_and_kept(spark):
-    rows = [("TEST", "2026-08-12", 195.0, 205.0, 198.0, 203.0, 203.0, 1000.0), TWO_DAYS[1]]
+    rows = [("TEST", "2026-08-12", 39.0, 43.0, 40.25, 42.75, 42.75, 5200.0), TWO_DAYS[1]]
     first = bars.clean_bars(landed(spark, rows)).orderBy("trade_date").first()
-    assert first.ohlc_valid is False and first.open_price == 195.0
+    assert first.ohlc_valid is False and first.open_price == 39.0
 
 
 def test_close_above_high_is_flagged_and_kept(spark):
-    rows = [("TEST", "2026-08-12", 200.0, 205.0, 198.0, 210.0, 203.0, 1000.0), TWO_DAYS[1]]
+    rows = [("TEST", "2026-08-12", 41.5, 43.0, 40.25, 47.5, 42.75, 5200.0), TWO_DAYS[1]]
     first = bars.clean_bars(landed(spark, rows)).orderBy("trade_date").first()
-    assert first.ohlc_valid is False and first.close_price == 210.0
+    assert first.ohlc_valid is False and first.close_price == 47.5
 
 
 def test_day_is_a_date_and_volume_a_long(spark):
@@ -74,7 +74,7 @@ def test_equal_prices_are_valid_and_high_below_low_is_not(spark):
 
 def test_incomplete_bars_name_the_missing_fields_in_order(spark):
     rows = [("TEST", "2026-08-12", NAN, 205.0, 198.0, 203.0, 203.0, None),
-            ("TEST", "2026-08-13", 201.0, 206.0, 199.0, 204.0, 204.0, 1100.0)]
+            ("TEST", "2026-08-13", 42.5, 44.0, 41.0, 43.5, 43.5, 6100.0)]
     df = landed(spark, rows)
     out = bars.incomplete_bars(df).collect()
     assert [r.missing for r in out] == ["open_px,volume"]
@@ -82,7 +82,7 @@ def test_incomplete_bars_name_the_missing_fields_in_order(spark):
 
 
 def test_dedupe_prefers_the_newest_complete_landing(spark):
-    rows = [("TEST", "2026-08-12", 200.0, 205.0, 198.0, 203.0, 203.0, 1000.0),
+    rows = [("TEST", "2026-08-12", 41.5, 43.0, 40.25, 42.75, 42.75, 5200.0),
             ("TEST", "2026-08-12", 200.0, 205.0, 198.0, 203.0, 190.0, 1500.0),
             ("TEST", "2026-08-12", 200.0, 205.0, 198.0, 203.0, 180.0, NAN)]
     out = bars.dedupe_landed_bars(landed(spark, rows)).collect()
@@ -90,7 +90,7 @@ def test_dedupe_prefers_the_newest_complete_landing(spark):
 
 
 def test_quality_counts_per_run(spark):
-    rows = [TWO_DAYS[0], ("TEST", "2026-08-13", 195.0, 206.0, 199.0, 204.0, 204.0, 0.0),
+    rows = [TWO_DAYS[0], ("TEST", "2026-08-13", 38.0, 44.0, 41.0, 43.5, 43.5, 0.0),
             ("TEST", "2026-08-14", NAN, 1.0, 1.0, 1.0, 1.0, 1.0)]
     r = bars.quality_counts(landed(spark, rows)).first()
     assert (r.n_rows, r.n_incomplete, r.n_kept, r.n_invalid, r.n_zero_volume) == (3, 1, 2, 1, 1)
