@@ -139,9 +139,12 @@ def _proposals(rooted: DataFrame, classes: int) -> DataFrame:
     hubs = (rooted.groupBy("bucket", "root").agg(
                 F.max_by("node", "popularity").alias("node"), F.max("popularity").alias("popularity"))
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= classes)
-            .select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root")))
-    return rooted.join(hubs, "bucket").where("root <> hub_root").select(
-        F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+            .groupBy("bucket").agg(F.collect_list(F.struct("node", "root")).alias("hubs")))
+    met = rooted.join(hubs, "bucket").groupBy("node", "root").agg(
+        F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
+    others = F.filter("hubs", lambda hub: hub.root != F.col("root"))
+    return met.select("node", F.explode(others).alias("hub")).select(
+        F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
 
 
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
