@@ -1 +1 @@
-"""Sources: stored and landed tables, member-list pages, profile payloads, JDBC export."""
+"""Sources: stored and landed tables, member-list pages and profile payloads."""
