@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.operators.incremental import bars_by_restart
 from tickerlake.plans import jobs
 from tickerlake.sources.tables import load
 from tickerlake.storage import Store
@@ -14,28 +15,33 @@ from tickerlake.streaming.arrival import (LATE_BARS, applied_runs, apply_runs,
 AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def seeded(spark, root, path, runs):
+def seeded(spark, root, path, runs, broken_run):
+    """A store with the landed bars of ``runs``; a made-up bar breaks a rule in one of them."""
     store = Store(spark, str(path))
     for table in schemas.TABLES:
         df = load(spark, root, table)
         if table == "landed_bars":
             df = df.where(F.col("run_id").isin(runs))
+            ticker = load(spark, root, "company").where("is_active").agg(F.min("ticker")).first()[0]
+            df = df.unionByName(spark.createDataFrame(
+                [(-9, broken_run, ticker, "2026-12-31", 7.0, 6.0, 8.0, 7.0, 7.0, 50.0, AT)],
+                schemas.LANDED_BARS))
         store.write(df, table)
     return store
 
 
-def prices(store):
-    return sorted(map(tuple, store.read("daily_stock_price").collect()), key=repr)
+def rows(store, table):
+    return sorted(map(tuple, store.read(table).collect()), key=repr)
 
 
 def test_stream_equals_runs_applied_in_order(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.001")
     runs = sorted(r[0] for r in load(spark, root, "landed_bars").select("run_id").distinct()
-                  .collect())[:2]
-    streamed = seeded(spark, root, tmp_path / "streamed", runs)
+                  .collect())[:4]
+    streamed = seeded(spark, root, tmp_path / "streamed", runs, runs[2])
     refresh_on_arrival(streamed, checkpoint=str(tmp_path / "ckpt"), at=AT)
 
-    batch = seeded(spark, root, tmp_path / "batch", runs)
+    batch = seeded(spark, root, tmp_path / "batch", runs, runs[2])
     landed = batch.read("landed_bars")
     for run in runs:
         try:
@@ -43,8 +49,11 @@ def test_stream_equals_runs_applied_in_order(spark, data_dir, tmp_path):
                                 batch.read("bar_requests").where(F.col("run_id") == run), AT)
         except jobs.BatchRejected:
             pass
-    assert prices(streamed) == prices(batch)
+    for table in ("daily_stock_price", "daily_stock_indicator", "etl_job_history"):
+        assert rows(streamed, table) == rows(batch, table)
     assert applied_runs(streamed) == set(runs)
+    newest = streamed.read("etl_job_history").orderBy(F.desc("job_id")).limit(4).collect()
+    assert [r.job_status == "failed" for r in newest] == [False, True, False, False]
 
     # One more made-up bar of a run that was applied before arrives late.
     late = streamed.read("landed_bars").limit(1).withColumn("request_id", F.lit(-1).cast("long"))
@@ -54,4 +63,20 @@ def test_stream_equals_runs_applied_in_order(spark, data_dir, tmp_path):
     n_jobs = streamed.read("etl_job_history").count()
     refresh_on_arrival(streamed, checkpoint=str(tmp_path / "ckpt"), at=AT)
     assert streamed.read("etl_job_history").count() == n_jobs
-    assert prices(streamed) == prices(batch)
+    assert rows(streamed, "daily_stock_price") == rows(batch, "daily_stock_price")
+
+
+def test_restart_dates_follow_the_earlier_runs(spark):
+    # Made-up days: ticker A has two stored days, B has none.
+    def days(data):
+        return spark.createDataFrame(data, "ticker string, trade_date string, run_id long"
+                                     ).withColumn("trade_date", F.to_date("trade_date"))
+    stored = days([("A", "2024-01-02", None), ("A", "2024-01-03", None)]).drop("run_id")
+    landed = [("A", "2024-01-01", 1), ("A", "2024-01-02", 1), ("A", "2024-01-04", 1),
+              ("A", "2024-01-02", 2), ("A", "2024-01-03", 2), ("A", "2024-01-03", 2),
+              ("B", "2023-05-01", 1), ("B", "2023-04-01", 2), ("B", "2023-04-01", 3),
+              ("B", "2023-03-01", 3)]
+    kept = bars_by_restart(days(landed), stored)
+    found = sorted((r.ticker, str(r.trade_date), r.run_id) for r in kept.collect())
+    left_out = [("A", "2024-01-01", 1), ("A", "2024-01-02", 2), ("B", "2023-03-01", 3)]
+    assert found == sorted(row for row in landed if row not in left_out)

@@ -121,9 +121,9 @@ def finish_job(history: DataFrame, summary: DataFrame, at=None) -> DataFrame:
                            ("_f", "failed_record"))])
 
 
-def fail_job(history: DataFrame, job_id: int, at=None) -> DataFrame:
-    """Mark one run failed with NULL counts."""
-    hit = F.col("job_id") == F.lit(job_id)
+def fail_job(history: DataFrame, *job_ids: int, at=None) -> DataFrame:
+    """Mark runs failed with NULL counts."""
+    hit = F.col("job_id").isin(*job_ids)
     return history.select(
         "job_id", "job_name", "started_at",
         F.when(hit, _now(at)).otherwise(F.col("ended_at")).alias("ended_at"),

@@ -83,13 +83,14 @@ def dedupe_landed_bars(landed: DataFrame) -> DataFrame:
     return newest_bars(clean_bars(landed, keep=LANDING))
 
 
-def newest_bars(cleaned: DataFrame) -> DataFrame:
+def newest_bars(cleaned: DataFrame, order: tuple[str, ...] = LANDING) -> DataFrame:
     """The newest landing of each (ticker, trade_date) among cleaned bars.
 
-    ``max_by`` aggregates partially before the shuffle.
+    ``order`` names the columns that rank them. ``max_by`` aggregates partially before the
+    shuffle.
     """
     values = [c for c in schemas.PRICE_COLUMNS if c not in schemas.KEY] + list(LANDING)
-    best = F.max_by(F.struct(*values), F.struct(*LANDING))
+    best = F.max_by(F.struct(*values), F.struct(*order))
     return (cleaned.groupBy(*schemas.KEY).agg(best.alias("b"))
             .select(*schemas.KEY, *[F.col(f"b.{c}").alias(c) for c in values]))
 

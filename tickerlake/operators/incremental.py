@@ -70,6 +70,33 @@ def select_refresh_bars(landed: DataFrame, plan: DataFrame) -> DataFrame:
     return newest_bars(bars).select(*schemas.PRICE_COLUMNS)
 
 
+def newest_days(rows: DataFrame, *by: str, n: int = schemas.REFRESH_ROWS) -> DataFrame:
+    """The ``n`` newest distinct trade dates of each group, newest first, as ``days``."""
+    w = Window.partitionBy(*by).orderBy(F.col("trade_date").desc())
+    return (rows.where(F.col("trade_date").isNotNull())
+            .select(*by, "trade_date", F.dense_rank().over(w).alias("_r")).where(F.col("_r") <= n)
+            .groupBy(*by).agg(F.sort_array(F.collect_set("trade_date"), False).alias("days")))
+
+
+def bars_by_restart(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH_ROWS
+                    ) -> DataFrame:
+    """Clean bars of several runs, each from its ticker's restart date in that run on.
+
+    A run restarts at the second-newest day among the stored prices and all earlier runs. Bars
+    that an earlier run left out are older than that day, so they need not be told apart, and
+    all runs are planned at once. ``bars`` has ``run_id`` and none before the backfill start.
+    """
+    stored = newest_days(prices, "ticker", n=n).withColumn("run_id", F.lit(None).cast("long"))
+    landed = newest_days(bars, "ticker", "run_id", n=n)
+    earlier = Window.partitionBy("ticker").orderBy("run_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = F.array_distinct(F.flatten(F.collect_list("days").over(earlier)))
+    starts = stored.unionByName(landed).select(
+        "ticker", "run_id", F.get(F.sort_array(days, False), F.lit(n - 1)).alias("start_date"))
+    return (bars.join(starts, ["ticker", "run_id"])
+            .where(F.col("start_date").isNull() | (F.col("trade_date") >= F.col("start_date"))))
+
+
 def missing_tickers(plan: DataFrame, landed: DataFrame) -> DataFrame:
     """Planned tickers with no landed row at all, as NoDataReturned fetch errors."""
     return (plan.select("ticker").join(landed.select("ticker").distinct(), "ticker", "left_anti")

@@ -18,13 +18,16 @@ from __future__ import annotations
 
 import datetime as dt
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import audit, companies, incremental, merge, quality
-from tickerlake.operators.bars import dedupe_landed_bars, incomplete_bars, newest_bars
+from tickerlake.operators.bars import (LANDING, clean_bars, dedupe_landed_bars,
+                                       incomplete_bars, newest_bars)
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.operators.reports import overlay_landings
 from tickerlake.storage import Store
@@ -35,22 +38,29 @@ class BatchRejected(Exception):
 
 
 class JobRun:
-    """One audited run of a job over a store."""
+    """One audited run of a job over a store, or ``n_jobs`` runs that are applied together."""
 
-    def __init__(self, store: Store, job_name: str, at: dt.datetime | None = None):
+    def __init__(self, store: Store, job_name: str, at: dt.datetime | None = None,
+                 n_jobs: int = 1):
         self.store = store
+        self.n_jobs = n_jobs
         self.job_name = job_name
         self.at = at
         self.job_id: int | None = None
         self.step = "extract"
         self.task = job_name
 
+    @property
+    def job_ids(self) -> range:
+        return range(self.job_id, self.job_id + self.n_jobs)
+
     def open(self) -> int:
-        """Append a 'running' row under the next job id (one writer is assumed)."""
+        """Append a 'running' row for each run under the next job ids (one writer is assumed)."""
         history = self.store.read("etl_job_history")
         self.job_id = (history.select(F.coalesce(F.max("job_id"), F.lit(0))).first()[0]) + 1
         row = audit.start_job(history.limit(0), self.job_name, self.at).select(
-            F.lit(self.job_id).cast("long").alias("job_id"), *schemas.JOB_COLUMNS[1:])
+            F.explode(F.lit(list(self.job_ids)).cast("array<long>")).alias("job_id"),
+            *schemas.JOB_COLUMNS[1:])
         self.store.append(row, "etl_job_history")
         return self.job_id
 
@@ -62,10 +72,11 @@ class JobRun:
         log = self.store.read("etl_error_log")
         self.store.append(audit.new_error_rows(log, errors), "etl_error_log")
 
-    def finish(self, total: int, success: int, failed: int) -> None:
-        status = "partial_success" if failed > 0 else "success"
+    def finish(self, *counts: tuple[int, int, int]) -> None:
+        """Close every run with its (total, success, failed) records."""
         summary = self.store.spark.createDataFrame(
-            [(self.job_id, total, success, failed, status)],
+            [(job_id, *count, "partial_success" if count[2] > 0 else "success")
+             for job_id, count in zip(self.job_ids, counts, strict=True)],
             "run_id long, total_record int, success_record int, failed_record int, "
             "job_status string")
         self.store.write(audit.finish_job(self.store.read("etl_job_history"), summary, self.at),
@@ -73,15 +84,15 @@ class JobRun:
 
     def fail(self, exc: BaseException) -> None:
         try:
-            self.store.write(audit.fail_job(self.store.read("etl_job_history"), self.job_id,
-                                            self.at), "etl_job_history")
+            self.store.write(audit.fail_job(self.store.read("etl_job_history"), *self.job_ids,
+                                            at=self.at), "etl_job_history")
         except Exception:
             pass
         try:
             at = self.at or dt.datetime.now(dt.timezone.utc)
             err = self.store.spark.createDataFrame(
-                [(self.job_id, None, self.step, self.task, type(exc).__name__, str(exc) or
-                  type(exc).__name__, at)],
+                [(job_id, None, self.step, self.task, type(exc).__name__, str(exc) or
+                  type(exc).__name__, at) for job_id in self.job_ids],
                 "job_id long, ticker string, pipeline_step string, task_name string, "
                 "error_type string, error_msg string, occurred_at timestamp")
             self.log_errors(err)
@@ -90,9 +101,9 @@ class JobRun:
 
 
 @contextmanager
-def audited(store: Store, job_name: str, at: dt.datetime | None = None):
-    """Run a block as one audited job run; failures are recorded, then re-raised."""
-    run = JobRun(store, job_name, at)
+def audited(store: Store, job_name: str, at: dt.datetime | None = None, n_jobs: int = 1):
+    """Run a block as audited job runs; failures are recorded, then re-raised."""
+    run = JobRun(store, job_name, at, n_jobs)
     run.open()
     try:
         yield run
@@ -127,6 +138,23 @@ def merge_indicators_into(store: Store, rows: DataFrame, run_at=None,
     store.replace_years(merge.upsert_indicators(stored, rows, run_at), "daily_stock_indicator")
 
 
+def _breach() -> Column:
+    """True for a batch row that breaks any storage rule."""
+    return reduce(or_, quality.batch_rules().values())
+
+
+def _load_batch(run: JobRun, batch: DataFrame, plan: DataFrame, prices: DataFrame,
+                years: list[int]) -> None:
+    """Write a valid batch's indicators, then its prices."""
+    if years:
+        run.at_step("transform", "compute_indicators")
+        rows = incremental.compute_indicators(batch, plan, prices).checkpoint(eager=True)
+        run.at_step("load", "upsert_indicators")
+        merge_indicators_into(run.store, rows, run.at, years)
+        run.at_step("load", "upsert_prices")
+        merge_prices_into(run.store, batch, run.at, years)
+
+
 def refresh_prices(store: Store, landed: DataFrame | None = None,
                    requests: DataFrame | None = None, at: dt.datetime | None = None,
                    log_fetch_errors: bool = True) -> int:
@@ -144,22 +172,12 @@ def refresh_prices(store: Store, landed: DataFrame | None = None,
         run.at_step("extract", "select_refresh_bars")
         batch = incremental.select_refresh_bars(landed, plan).checkpoint(eager=True)
         run.at_step("load", "validate_price_batch")
-        broken = None
-        for rule in quality.batch_rules().values():
-            broken = rule if broken is None else broken | rule
-        stats = batch.agg(F.count_if(broken).alias("bad"),
+        stats = batch.agg(F.count_if(_breach()).alias("bad"),
                           F.count_distinct("ticker").alias("tickers"),
                           F.collect_set(F.year("trade_date")).alias("years")).first()
         if stats.bad:
             raise BatchRejected(f"{stats.bad} refresh batch rows break a storage rule")
-        years = sorted(stats.years)
-        if years:
-            run.at_step("transform", "compute_indicators")
-            rows = incremental.compute_indicators(batch, plan, prices).checkpoint(eager=True)
-            run.at_step("load", "upsert_indicators")
-            merge_indicators_into(store, rows, at, years)
-            run.at_step("load", "upsert_prices")
-            merge_prices_into(store, batch, at, years)
+        _load_batch(run, batch, plan, prices, sorted(stats.years))
         n_failed = 0
         if log_fetch_errors:
             run.at_step("load", "append_errors")
@@ -168,10 +186,48 @@ def refresh_prices(store: Store, landed: DataFrame | None = None,
             if n_failed:
                 run.log_errors(errors)
         run.at_step("load", "finish_job")
-        run.finish(plan.count(), stats.tickers, n_failed)
+        run.finish((plan.count(), stats.tickers, n_failed))
         return run.job_id
 
 
+def runs_to_check(store: Store, landed: DataFrame) -> set[int]:
+    """Runs with a bar that could be rejected, or that lies before the backfill start."""
+    bars = clean_bars(landed, keep=("run_id",)).join(
+        incremental.active_tickers(store.read("company")), "ticker", "left_semi")
+    early = F.col("trade_date") < F.lit(schemas.BACKFILL_START)
+    return {r[0] for r in bars.where(_breach() | early).select("run_id").distinct().collect()}
+
+
+def refresh_prices_of_runs(store: Store, landed: DataFrame, requests: DataFrame,
+                           runs: list[int], at: dt.datetime | None = None) -> None:
+    """Apply several stock runs at once, with the prices that ``refresh_prices`` leaves if it is
+    called for one after another.
+
+    None of the runs may be among ``runs_to_check``. Each has its own job row and errors.
+    Indicators are computed once, from the prices that the last run leaves.
+    """
+    with audited(store, "stock_etl", at, len(runs)) as job:
+        job.at_step("extract", "plan_refresh")
+        prices = store.read("daily_stock_price")
+        plan = incremental.plan_refresh(store.read("company"), prices).checkpoint(eager=True)
+        job.at_step("extract", "select_refresh_bars")
+        bars = clean_bars(landed, keep=("run_id", *LANDING)).join(
+            plan.select("ticker"), "ticker", "left_semi")
+        bars = incremental.bars_by_restart(bars, prices).checkpoint(eager=True)
+        batch = newest_bars(bars, ("run_id", *LANDING)).select(
+            *schemas.PRICE_COLUMNS).checkpoint(eager=True)
+        _load_batch(job, batch, plan, prices, _years(batch))
+        job.at_step("load", "append_errors")
+        errors = audit.fetch_errors(requests)
+        failed = dict(errors.groupBy("job_id").count().collect())
+        if failed:
+            job.log_errors(errors)
+        job.at_step("load", "finish_job")
+        loaded = dict(bars.groupBy("run_id").agg(F.count_distinct("ticker")).collect())
+        total = plan.count()
+        job.finish(*((total, loaded.get(run, 0), failed.get(run, 0)) for run in runs))
+
+
 def refresh_companies(store: Store, at: dt.datetime | None = None) -> int:
     """Apply the newest company run to the company dimension, with audit."""
     with audited(store, "company_etl", at) as run:
@@ -199,7 +255,7 @@ def refresh_companies(store: Store, at: dt.datetime | None = None) -> int:
             F.col("run_id") == newest).first()
         total, success, failed = ((summary.total_record, summary.success_record,
                                    summary.failed_record) if summary else (0, 0, 0))
-        run.finish(total, success, failed)
+        run.finish((total, success, failed))
         return run.job_id
 
 

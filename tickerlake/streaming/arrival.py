@@ -1,8 +1,7 @@
 """The price refresh applied to landed bars as a stream of stock runs.
 
 Landed bar files are read with Structured Streaming; each micro-batch is handed to
-``foreachBatch``, which applies the stock runs it contains one at a time in increasing
-run_id order, whatever their landing time. The stored prices are the job state:
+``foreachBatch``, which applies the stock runs it contains in increasing run_id order, whatever their landing time. The stored prices are the job state:
 each run restarts from the prices the earlier runs left. A progress table in the
 store records the runs applied, so a restarted stream resumes after the last applied
 run and never applies a run twice; the stream checkpoint tracks the files consumed.
@@ -16,12 +15,14 @@ A micro-batch is written once, divided by run, so that each run reads only its o
 from __future__ import annotations
 
 import datetime as dt
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.plans.jobs import BatchRejected, refresh_prices
+from tickerlake.plans.jobs import (BatchRejected, refresh_prices, refresh_prices_of_runs,
+                                   runs_to_check)
 from tickerlake.session import work_dir
 from tickerlake.storage import Store
 
@@ -39,7 +40,8 @@ def applied_runs(store: Store) -> set[int]:
 def apply_runs(store: Store, batch: DataFrame, at: dt.datetime | None = None) -> list[int]:
     """Apply each not-yet-applied run in ``batch`` in run order; return the runs applied.
 
-    Only the distinct run ids reach the driver; each run's refresh is a Spark job.
+    Only the distinct run ids reach the driver. Neighbouring runs that no storage rule can
+    reject are applied together; a run that may be rejected is validated and applied alone.
     """
     done = applied_runs(store)
     folder = work_dir(store.spark, "landed")
@@ -49,18 +51,22 @@ def apply_runs(store: Store, batch: DataFrame, at: dt.datetime | None = None) ->
     if done.intersection(runs):
         late = batch.where(F.col("_run").isin(sorted(done)))
         store.append(late.select(*schemas.LANDED_BARS.names), LATE_BARS)
-    applied = []
-    for run_id in sorted(set(runs) - done):
-        landed = batch.where(F.col("_run") == run_id).select(*schemas.LANDED_BARS.names)
-        requests = store.read("bar_requests").where(F.col("run_id") == run_id)
-        try:
-            refresh_prices(store, landed, requests, at)
-        except BatchRejected:
-            pass
-        progress = store.spark.createDataFrame([(run_id,)], "run_id long")
+    new = sorted(set(runs) - done)
+    alone = runs_to_check(store, batch.where(F.col("_run").isin(new))) if new else set()
+    for _, group in groupby(new, lambda run: run if run in alone else None):
+        group = list(group)
+        landed = batch.where(F.col("_run").isin(group)).select(*schemas.LANDED_BARS.names)
+        requests = store.read("bar_requests").where(F.col("run_id").isin(group))
+        if alone.isdisjoint(group):
+            refresh_prices_of_runs(store, landed, requests, group, at)
+        else:
+            try:
+                refresh_prices(store, landed, requests, at)
+            except BatchRejected:
+                pass
+        progress = store.spark.createDataFrame([(run,) for run in group], "run_id long")
         store.append(progress, PROGRESS)
-        applied.append(run_id)
-    return applied
+    return new
 
 
 def refresh_on_arrival(store: Store, checkpoint: str, landing_path: str | None = None,
