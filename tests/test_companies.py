@@ -120,3 +120,11 @@ def test_refresh_dimension_cases(spark):
                    "FAILA": ("Old FAILA", "Old", True), "FAILI": ("Old FAILI", "Old", False)}
     unchanged = merge.refresh_company_dimension(c, listed, prof.limit(0))
     assert sorted(map(tuple, unchanged.collect())) == sorted(map(tuple, c.collect()))
+
+
+def test_run_summary_counts_nothing_for_a_run_without_symbols(spark):
+    p = pages(spark, [(1, 10, 0, "<p>no table</p>"), (2, 11, 0, table("A", "B", "B"))])
+    r = responses(spark, [(10, "A", 1, None, "Timeout", "t"), (10, "B", 1, "{}", None, None),
+                          (11, "A", 1, "{}", None, None), (11, "B", 1, None, "Timeout", "t")])
+    got = sorted(map(tuple, companies.company_run_summary(p, r).collect()))
+    assert got == [(10, 0, 0, 0, "success"), (11, 3, 1, 1, "partial_success")]

@@ -84,14 +84,17 @@ def company_profiles(pages: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def company_run_summary(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Audit counts of each company run: symbols listed, profiles obtained, lookups failed."""
+    """Audit counts of each company run: symbols listed, profiles obtained, lookups failed.
+
+    A run without symbols had nothing to look up: its counts are zero whatever was answered.
+    """
     runs = pages.select("run_id").distinct()
     listed = extract_constituents(pages).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("total"))
     outcomes = resolve_profile_attempts(responses).groupBy("run_id").agg(
         F.count_distinct(F.when(F.col("outcome") == "ok", F.col("ticker"))).alias("ok"),
         F.count_distinct(F.when(F.col("outcome") == "failed", F.col("ticker"))).alias("bad"))
-    j = runs.join(listed, "run_id", "left").join(outcomes, "run_id", "left")
+    j = runs.join(listed.join(outcomes, "run_id", "left"), "run_id", "left")
     failed = F.coalesce("bad", F.lit(0)).cast("int")
     return j.select(
         "run_id",
