@@ -10,8 +10,10 @@ Equal texts are one node from the start. In each bucket of a band, nodes are com
 bucket's most popular node, the one that meets most others in all its buckets; of a text and
 its altered copies, that is the text itself. Then every node meets the most popular members of
 up to four other classes in each of its buckets, again and again until no new link appears. So
-a group of n copies costs a multiple of n comparisons, not of its pairs, while the small
-buckets that two texts have to themselves are compared in full.
+a group of n copies costs a multiple of n comparisons, not of its pairs. Last, all texts that
+share a bucket but are still in different classes are compared, unless the shingles that they
+have in common with any text are too few for enough overlap. So no link between two texts with
+a bucket in common is lost.
 """
 
 from __future__ import annotations
@@ -112,6 +114,10 @@ def shingle_sets(column: pa.Array) -> pa.Array:
     return pa.array(sets, pa.binary())
 
 
+def set_members(sets: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(s.as_py(), "<i4") for s in sets], pa.list_(pa.int32()))
+
+
 def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
     """Shared over joint size of two columns of sets."""
     found = []
@@ -147,6 +153,43 @@ def _proposals(rooted: DataFrame, classes: int) -> DataFrame:
         F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
 
 
+def _with_room_for_overlap(rooted: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Members of buckets that hold several classes, with ``size`` and ``shared``.
+
+    ``shared`` counts a text's shingles that another of these texts has too. It bounds every
+    overlap, so texts that share too few are left out. Hash collisions only raise the count.
+    """
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    rooted = rooted.join(mixed.where("low <> high").select("bucket"), "bucket")
+    sets = sets.join(rooted.select("node").distinct(), "node")
+    own = (sets.select("node", F.explode(F.arrow_udf(set_members, "array<int>")("shingles")).alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+           .where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
+    size = (F.octet_length("shingles") / 4).cast("long")
+    counts = (sets.select("node", size.alias("size")).join(own, "node", "left")
+              .withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
+              .where(F.col("shared") / F.col("size") >= similarity))
+    return rooted.join(counts.select("node", "size", "shared"), "node")
+
+
+def _across_classes(counted: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) from different classes of a bucket that can overlap enough.
+
+    Classes are paired before their members, so pairs within a class never arise.
+    """
+    classes = counted.select("bucket", "root").distinct()
+    met = classes.withColumnRenamed("root", "left_root").join(
+        classes.withColumnRenamed("root", "right_root"), "bucket").where("left_root < right_root")
+    for side in ("left", "right"):
+        met = met.join(counted.select("bucket", F.col("root").alias(f"{side}_root"), F.struct(
+            "node", "size", "shared").alias(side)), ["bucket", f"{side}_root"])
+    common = F.least("left.shared", "right.shared")
+    most = common / (F.col("left.size") + F.col("right.size") - common)
+    return met.where(most >= similarity).select(
+        F.greatest("left.node", "right.node").alias("a"),
+        F.least("left.node", "right.node").alias("b")).distinct()
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Distinct texts with their class: text_key, first_id, class_id, class_key.
 
@@ -182,9 +225,16 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         pairs = _proposals(rooted, CLASSES_MET).join(compared, ["a", "b"], "left_anti").checkpoint()
         found = _similar(pairs, sets, similarity).checkpoint()
+        compared = compared.union(pairs)
         if found.isEmpty():
             break
-        compared, links = compared.union(pairs), links.union(found)
+        links = links.union(found)
+
+    counted = _with_room_for_overlap(rooted, sets, similarity).checkpoint()
+    rest = _across_classes(counted, similarity).join(compared, ["a", "b"], "left_anti").checkpoint()
+    found = _similar(rest, sets, similarity).checkpoint()
+    if not found.isEmpty():
+        roots = connected_components(links.union(found))
 
     classed = nodes.join(roots, "node", "left").select(
         "text_key", "first_id", F.coalesce("root", "node").alias("root"))
