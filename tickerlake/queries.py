@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import audit, bars, companies, incremental, indicators, merge
-from tickerlake.operators import quality, reports
+from tickerlake.operators import quality, reports, series_reports
 from tickerlake.sources.landing import standardize_bars as _standardize
 from tickerlake.sources.pages import extract_constituents as _extract
 from tickerlake.sources.tables import Tables
@@ -289,3 +289,28 @@ def rebuilt_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Forced backfill indicators over stored prices overlaid by the newest landings."""
     t = _t(spark, root)
     return reports.rebuild_indicators(t.daily_stock_price, t.landed_bars)
+
+
+# Reports over whole price histories.
+
+def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return series_reports.rolling_volatility(_t(spark, root).daily_stock_price)
+
+
+def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    return series_reports.monthly_bars(_t(spark, root).daily_stock_price)
+
+
+def sector_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return series_reports.sector_performance(t.company, t.daily_stock_price)
+
+
+def benchmark_betas(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return series_reports.benchmark_betas(t.daily_stock_price, t.landed_bars)
+
+
+def price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return series_reports.price_gaps(t.daily_stock_price, t.landed_bars)
