@@ -9,8 +9,8 @@ a chance equal to the overlap. Bands of registers propose pairs, and the multise
 Equal texts are one node from the start. In each bucket of a band, nodes are compared with the
 bucket's most popular node, the one that meets most others in all its buckets; of a text and
 its altered copies, that is the text itself. Then every node meets the most popular members of
-up to four other classes in each of its buckets, again and again until no new link appears. So
-a group of n copies costs a multiple of n comparisons, not of its pairs. Last, all texts that
+up to four other classes in each of its buckets. So a group of n copies costs a multiple of n
+comparisons, not of its pairs. Last, all texts that
 share a bucket but are still in different classes are compared, unless the shingles that they
 have in common with any text are too few for enough overlap. So no link between two texts with
 a bucket in common is lost.
@@ -217,18 +217,17 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     sets = (docs.join(shared, ["text_key", "doc_id"]).dropDuplicates(["text_key", "doc_id"])
             .select("node", F.arrow_udf(shingle_sets, "binary")("text").alias("shingles")).checkpoint())
 
-    rooted = members.withColumn("root", F.col("node"))
-    compared = _proposals(rooted, 1).checkpoint()
+    def with_roots(roots: DataFrame) -> DataFrame:
+        return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    compared = _proposals(members.withColumn("root", F.col("node")), 1).checkpoint()
     links = _similar(compared, sets, similarity).checkpoint()
-    while True:
-        roots = connected_components(links)
-        rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = _proposals(rooted, CLASSES_MET).join(compared, ["a", "b"], "left_anti").checkpoint()
-        found = _similar(pairs, sets, similarity).checkpoint()
-        compared = compared.union(pairs)
-        if found.isEmpty():
-            break
-        links = links.union(found)
+    pairs = _proposals(with_roots(connected_components(links)), CLASSES_MET).join(
+        compared, ["a", "b"], "left_anti").checkpoint()
+    compared = compared.union(pairs)
+    links = links.union(_similar(pairs, sets, similarity).checkpoint())
+    roots = connected_components(links)
+    rooted = with_roots(roots)
 
     counted = _with_room_for_overlap(rooted, sets, similarity).checkpoint()
     rest = _across_classes(counted, similarity).join(compared, ["a", "b"], "left_anti").checkpoint()
