@@ -1,6 +1,10 @@
+import re
+
+import pyarrow as pa
 from corpus import SCHEMA, documents, empty, odd_texts, prose
 
-from tickerlake.llm.sentence_spans import remove_repeated_passages
+from tickerlake.llm.sentence_spans import SentenceRuns, remove_repeated_passages, run_hashes
+from tickerlake.llm.words import text_slices
 
 # Invented passage of over fifty words; six short sentences.
 PASSAGE = ("The copper kettle sang before the guests had found their chairs that night. Nobody asked "
@@ -34,6 +38,30 @@ def test_a_passage_that_begins_in_mid_sentence_is_found(spark):
     assert prose(3, 30)[:40] in got[1].text
 
 
+def test_a_passage_without_marks_is_found(spark):
+    part = " ".join(re.findall("[a-z]+", PASSAGE.lower())[5:57])
+    got = cut(documents(spark, [f"{prose(1, 30)} {part} {prose(2, 30)}", f"{prose(3, 30)} {part} {prose(4, 30)}"]))
+    assert not got[0].removed and len(got[1].removed[0].split()) > 20
+    assert prose(3, 30)[:40] in got[1].text
+
+
+def test_any_fifty_shared_words_hold_a_run():
+    for seed in range(300):
+        part = " ".join(re.findall("[a-z]+", prose(seed, 50)))
+        texts = [f"{prose(seed + n, 30)} {part} {prose(seed + n + 1, 30)}" for n in (1000, 2000)]
+        first, second = (set(r) for r in run_hashes(pa.array(texts)).to_pylist())
+        assert first & second
+
+
+def test_marks_before_closing_quotes_and_of_other_scripts_end_a_sentence():
+    text = 'She said "go." Then (he left!) and “slept.” यह घर है। वह गया'
+    for texts in ([text], ["Before.", text]):
+        part = next(text_slices(pa.array(texts)))
+        begins = SentenceRuns(part).begins - part.bounds[-2]
+        words = [text.encode()[b:].decode().split()[0] for b in begins if b >= 0]
+        assert words == ["She", "Then", "and", "यह", "वह"]
+
+
 def test_odd_rows(spark):
     texts = odd_texts()
     docs = documents(spark, texts)

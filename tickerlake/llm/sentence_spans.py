@@ -1,9 +1,14 @@
 """Passages that several documents share, found by hashing runs of consecutive sentences.
 
-A sentence ends at a full stop, question or exclamation mark, comma, colon or semicolon, or
-at a line break. From every sentence of a document a run starts that takes in at least two
-sentences and 20 words. Where a run occurs in several places of the corpus, all but the first
+A sentence ends at a full stop, question or exclamation mark, comma, colon or semicolon, also
+one before closing quotes or brackets, or at a line break. Where eight words in a row have no
+such end, the one with the smallest hash ends a sentence, so lists and unpunctuated texts are
+divided alike wherever they stand. From every sentence of a document a run starts that takes in
+whole sentences of at least 20 words together. Any 50 words that two places share, line breaks
+included, hold such a run. Where a run occurs in several places of the corpus, all but the first
 place lose its sentences.
+
+Words are what white space separates: scripts written without spaces have too few for a run.
 """
 
 from __future__ import annotations
@@ -16,15 +21,51 @@ from pyspark.sql import functions as F
 from tickerlake.llm.words import TextSlice, mix, text_slices
 from tickerlake.session import checkpoint_root
 
-RUN_SENTENCES = 2
 RUN_WORDS = 20
+SENTENCE_WORDS = 8
 
-_ENDS = np.zeros(256, bool)
-_ENDS[list(b".!?,;:")] = True
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+def _codes(characters: str) -> np.ndarray:
+    return np.array([int.from_bytes(c.encode()) for c in characters])
+
+
+_ENDS = _codes(".!?,;:…。．！？，、；：｡､।॥؟،؛۔։።፣፤፥።၊။។៕")
+_CLOSERS = _codes("\"')]}*_”“’‘»«›‹」』）】》")
+
+
+def _ends_with(data: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """How many bytes the character before each end has, 0 where it is none of ``codes``."""
+    size, code = np.zeros(len(ends), int), np.zeros(len(ends), int)
+    for n in (1, 2, 3):
+        code += data[np.maximum(ends - n, 0)].astype(int) << 8 * (n - 1)
+        size[np.isin(code, codes)] = n
+    return size
+
+
+def _marked(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether a word ends with a mark, which up to two closing quotes or brackets may follow."""
+    marked = _ends_with(data, ends, _ENDS) > 0
+    for _ in range(2):
+        ends = ends - _ends_with(data, ends, _CLOSERS)
+        marked |= (ends > starts) & (_ends_with(data, ends, _ENDS) > 0)
+    return marked
+
+
+def _picked(hashes: np.ndarray, closes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The word of the smallest hash in every SENTENCE_WORDS words of a text that have no end."""
+    left = np.repeat(firsts[1:], np.diff(firsts)) - np.arange(len(hashes))
+    closed = np.concatenate(([0], np.cumsum(closes)))
+    at = np.flatnonzero(left >= SENTENCE_WORDS)
+    at = at[closed[at + SENTENCE_WORDS] == closed[at]]
+    best = at
+    for j in range(1, SENTENCE_WORDS):
+        best = np.where(hashes[at + j] <= hashes[best], at + j, best)
+    return best
+
+
 class SentenceRuns:
     """Sentences of a slice of texts, and the run that starts at each.
 
@@ -40,7 +81,10 @@ class SentenceRuns:
         last[firsts[1:][firsts[1:] > firsts[:-1]] - 1] = True
         breaks = np.concatenate(([0], np.cumsum(part.data == 10)))
         after = np.append(starts[1:], len(part.data))[:n]
-        closes = last | _ENDS[part.data[ends - 1]] | (breaks[after] > breaks[ends])
+        closes = _marked(part.data, starts, ends) | (breaks[after] > breaks[ends]) & ~last
+        hashes = part.hashes(starts, ends)
+        closes[_picked(hashes, closes, firsts)] = True
+        closes |= last
         word = np.flatnonzero(np.concatenate(([True], closes[:-1]))) if n else np.zeros(0, int)
         self.owner = np.searchsorted(firsts, word, side="right") - 1
         self.begins = starts[word]
@@ -48,14 +92,14 @@ class SentenceRuns:
 
         edges = np.append(word, n)
         number = np.arange(len(word))
-        until = np.maximum(np.searchsorted(edges, word + RUN_WORDS), number + RUN_SENTENCES)
+        until = np.searchsorted(edges, word + RUN_WORDS)
         self.until = np.where(until <= text_end, until, 0)
         up = np.full(n + 1, _BASE)
         down = np.full(n + 1, _BASE_INVERSE)
         up[0] = down[0] = 1
         up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
         total = np.concatenate((np.zeros(1, np.uint64),
-                                np.cumsum(part.hashes(starts, ends) * up[:n], dtype=np.uint64)))
+                                np.cumsum(hashes * up[:n], dtype=np.uint64)))
         self.run = mix((total[edges[self.until]] - total[word]) * down[word]).view(np.int64)
         self.ends = np.where(number + 1 < text_end, np.append(self.begins[1:], 0)[:len(word)],
                              part.bounds[1:][self.owner])
