@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 from corpus import documents, empty, odd_texts
 from pyspark.sql import functions as F
 
@@ -35,6 +36,14 @@ def test_weak_parts_need_a_complement_in_scope():
     assert kinds(f"https://db.invalid/x {KEY}") == ["key", "endpoint"]
 
 
+def test_a_key_after_an_equals_sign_is_found_beside_its_identifier():
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY}\n"
+    base = sl.base_spans(text)
+    assert [text[a:b] for a, b, _ in base + sl.linked_spans(text, base)] == [ACCESS, KEY]
+    assert sl.mask_texts(pa.array([text])).to_pylist() == [
+        "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\n"]
+
+
 def test_masking_leaves_other_text_alone(spark):
     texts = [f"a token={HEX} b {ACCESS}, {KEY}.", "nothing here", *odd_texts()]
     got = [r[0] for r in documents(spark, texts).orderBy("doc_id").select(
