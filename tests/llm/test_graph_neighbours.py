@@ -59,6 +59,21 @@ def test_copies_ties_and_unusable_vectors(spark):
     assert sorted(got[10]) == sorted([(10, 1.0), (11, 1.0), (12, 1.0)] * 2)
 
 
+def test_parallel_vectors_tie_and_the_smaller_ids_win(spark):
+    rows = [(i, [3.0 * (200 - i), 200.0 - i, 7.0 * (200 - i)]) for i in range(1, 150)]
+    got = run(spark, rows + [(200, [3.0, 1.0, 7.0])])
+    assert got[200] == [(i, 1.0) for i in range(1, 6)]
+
+
+def test_vectors_closer_than_single_precision_shows_are_ranked_exactly():
+    steps = np.random.default_rng(7).permutation(400) + 1
+    vectors = np.stack([np.ones(400), steps * 1e-7], axis=1).astype(np.float32)
+    graph = gn.VectorGraph(vectors)
+    (ids, scores), = graph.nearest(np.array([[1.0, 0.0]], np.float32), 5)
+    true = np.sort(graph.cosines(np.array([1.0, 0.0]), np.arange(400)))[-5:]
+    assert sorted(scores)[-5:] == true.tolist() and len(ids) >= 5
+
+
 def test_fewer_candidates_than_asked_for(spark):
     assert run(spark, [(10, [1.0, 0.0]), (1, [1.0, 1.0])]) == {10: [(1, pytest.approx(0.5 ** 0.5, abs=1e-9))]}
     assert run(spark, [(10, [1.0, 0.0])]) == {} and run(spark, []) == {}

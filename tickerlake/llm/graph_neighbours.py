@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, searched in directed graphs of vectors.
 
-The distinct vectors are dealt over shards, and each shard links its vectors into a graph.
+The distinct directions are dealt over shards, and each shard links its vectors into a graph.
 A new vector looks for its neighbours by a greedy search from the shard's centre. Of those it
 keeps a diverse few: a candidate is dropped when a kept one is clearly nearer to it than the
 vector itself is. A query walks every shard's graph with a beam of its best vectors so far,
@@ -25,6 +25,8 @@ SPARE_DEGREE = 16
 BUILD_BEAM = 48
 SEARCH_BEAM = 96
 RELAXATION = 1.2
+#: Cosines that differ by less may be out of order in single precision.
+CLOSE = 1e-5
 BATCH = 256
 
 
@@ -126,6 +128,29 @@ class VectorGraph:
         dots = np.einsum("ij,j->i", self.original[ids].astype(np.float64), query)
         return dots / (self.norms[ids] * np.sqrt(np.einsum("i,i->", query, query)))
 
+    def nearest(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each original query the ``k`` nearest vectors found, with all that tie with the
+        last, and their exact cosines.
+
+        Where single precision cannot tell the nearest ones from each other or from the beam's
+        last, or the beam is not full, more of them may lie outside the beam. Then the query is
+        compared with the whole graph.
+        """
+        units = (queries / np.linalg.norm(queries.astype(np.float64), axis=1, keepdims=True)
+                 ).astype(np.float32)
+        found, cosines = self.search(units, max(SEARCH_BEAM, 4 * k))
+        for query, unit, ids, near in zip(queries, units, found, cosines):
+            ids = ids[ids >= 0]
+            short = len(ids) < min(len(near), len(self.units))
+            if short or near[k - 1] >= near[0] - CLOSE or near[-1] >= near[k - 1] - CLOSE:
+                every = self.units @ unit
+                ids = np.flatnonzero(every >= np.sort(every)[-k:][0] - CLOSE)
+            scores = self.cosines(query, ids)
+            if len(ids) > k:
+                best = scores >= np.partition(scores, -k)[-k]
+                ids, scores = ids[best], scores[best]
+            yield ids, scores
+
 
 def _usable(vector: Column) -> Column:
     wide = F.transform(vector, lambda x: x.cast("double"))
@@ -138,13 +163,10 @@ def _search_shard(k: int):
     ids = pa.list_(pa.struct([("vec_id", pa.int64()), ("row", pa.int64())]))
 
     def answers(graph: VectorGraph, owners: list, queries: np.ndarray, who: list) -> pa.RecordBatch:
-        found, _ = graph.search((queries / np.linalg.norm(
-            queries.astype(np.float64), axis=1, keepdims=True)).astype(np.float32), SEARCH_BEAM)
         rows = []
-        for (me,), query, near in zip(who, queries, found[:, :4 * k]):
-            near = near[near >= 0]
+        for (me,), (near, scores) in zip(who, graph.nearest(queries, k + 1)):
             hits = [(-score, m["vec_id"] is None, m["vec_id"] or 0, m["row"])
-                    for score, at in zip(graph.cosines(query, near).tolist(), near)
+                    for score, at in zip(scores.tolist(), near)
                     for m in owners[at] if m["row"] != me["row"]]
             rows += [(me["row"], me["vec_id"], None if null else vec, row, -score)
                      for score, null, vec, row in sorted(hits)[:k]]
@@ -183,8 +205,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, vec_
 
     Nearness is the cosine; equal ones go to the smaller id (null last). Vectors that are null
     or zero, or hold a null, NaN or infinite number, take no part, and vectors of different
-    lengths are not compared. Equal vectors are one point of the graph and are named by their
-    smallest ids, which is all a result can show. Repeated ids are separate rows.
+    lengths are not compared. Vectors of one direction are one point of the graph and are named by
+    their smallest ids, which is all a result can show. Repeated ids are separate rows.
 
     A shard holds up to 250,000 vectors, so that its graph fits a task; queries pass through it
     in batches. Small tables still get 16 shards, to use the cluster.
@@ -193,13 +215,19 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, vec_
     rows = embeddings.where(_usable(F.col(vector))).select(
         F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<float>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
+        F.array_max(F.transform(F.col(vector).cast("array<float>"), F.abs)).cast("double")
+        .alias("top"),
         F.monotonically_increasing_id().alias("row")).checkpoint()
     shards = max(MIN_SHARDS, -(-rows.count() // SHARD_VECTORS))
 
-    same = Window.partitionBy("vector").orderBy(F.col("vec_id").asc_nulls_last(), "row")
+    # Parallel vectors are equal once divided by their largest number; two hashes stand for that.
+    scaled = F.transform("vector", lambda x: F.try_divide(x.cast("double"), F.col("top")))
+    direction = {"way": F.xxhash64(scaled), "way2": F.xxhash64(F.lit(1), scaled)}
+    same = Window.partitionBy(*direction).orderBy(F.col("vec_id").asc_nulls_last(), "row")
     owner = F.struct("vec_id", "row")
-    points = (rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
-              .groupBy("vector").agg(F.collect_list(owner).alias("owners"))
+    points = (rows.withColumns(direction).withColumn("place", F.row_number().over(same))
+              .where(F.col("place") <= k + 1).groupBy(*direction)
+              .agg(F.collect_list(owner).alias("owners"), F.min_by("vector", "place").alias("vector"))
               .select(F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"),
                       F.lit(False).alias("is_query"), "owners", "vector"))
     queries = rows.where("asks").select(
