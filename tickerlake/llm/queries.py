@@ -1,18 +1,19 @@
 """Named queries over a folder of corpus tables, each ``(spark, root) -> DataFrame``.
 
-The tables are ``documents``, ``embeddings`` and ``pages``, one Parquet table each.
+The tables are ``documents``, ``embeddings``, ``pages`` and ``benchmark``, one Parquet table each.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import (chunked_bpe, graph_neighbours, host_quality, language_profiles,
-                            near_duplicates, secret_links, sentence_spans, source_mix,
-                            token_planes, url_filter)
+from tickerlake.llm import (chunked_bpe, graph_neighbours, host_quality, importance,
+                            language_profiles, near_duplicates, secret_links, sentence_spans,
+                            source_mix, suffix_tree, token_planes, url_filter, vector_codes)
 from tickerlake.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,3 +108,28 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors to every fiftieth vector, searched among all."""
     return graph_neighbours.nearest_neighbours(
         _table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code and error, beside the error of its label and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, root, "embeddings"), keep=("label",))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they look like the benchmark texts."""
+    return importance.draw_like_target(
+        _table(spark, root, "documents"), _table(spark, root, "benchmark")
+    ).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probabilities of every document; a seventh of them is held out of the fit."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    scored = suffix_tree.score_texts(_table(spark, root, "documents"), fold != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
