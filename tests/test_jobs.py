@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tickerlake import schemas
+from tickerlake import queries, schemas
 from tickerlake.plans import jobs
 from tickerlake.sources.tables import load
 from tickerlake.storage import Store
@@ -63,7 +63,10 @@ def test_company_refresh_writes_dimension_and_audit(spark, data_dir, tmp_path):
     job_id = jobs.refresh_companies(store, at=T1)
     job = store.read("etl_job_history").where(F.col("job_id") == job_id).first()
     assert job.job_status in ("success", "partial_success") and job.total_record > 0
-    assert store.read("company").select("ticker").distinct().count() == store.read("company").count()
+    assert rows(store.read("company")) == rows(queries.refreshed_companies(spark, str(data_dir / "sf0.01")))
+    errors = store.read("etl_error_log").where(F.col("job_id") == job_id).collect()
+    assert len(errors) == job.failed_record and len({e.ticker for e in errors}) == len(errors)
+    assert {e.task_name for e in errors} <= {"look_up_profiles"}
 
 
 def test_archive_replaces_only_the_years_that_receive_rows(spark, tmp_path):
@@ -107,3 +110,50 @@ def test_archive_keeps_earlier_landings_of_a_year(spark, tmp_path):
     both = archive(landing("2026-06-02", 6.0, T1), landing("2026-06-01", 7.0, T2))
     assert both == [("2026-06-01", 7.0), ("2026-06-02", 6.0)]
     assert archive(landing("2026-06-01", 5.0, T1)) == both
+
+
+def test_a_first_load_equals_the_jobs_called_one_by_one(spark, data_dir, tmp_path):
+    source = str(data_dir / "sf0.001")
+    pages, landed = load(spark, source, "constituent_pages"), load(spark, source, "landed_bars")
+
+    def ids(table):
+        return sorted(r[0] for r in table.select("run_id").distinct().collect())
+    stock = ids(landed)[:8]
+    company = [run for run in ids(pages) if run <= stock[-1]]
+    assert len(company) > 1
+    # A made-up bar with high below low makes one run fail.
+    ticker = landed.where("ticker <> 'ZQIDX'").agg(F.min("ticker")).first()[0]
+    bad = spark.createDataFrame([(-1, stock[4], ticker, "2026-10-08", 10.0, 9.0, 11.0, 10.0, 10.0, 1.0, T1)],
+                                schemas.LANDED_BARS)
+    landed = landed.where(F.col("run_id").isin(stock)).unionByName(bad)
+
+    def landing(path):
+        store = Store(spark, str(tmp_path / path))
+        store.write(landed, "landed_bars")
+        store.write(pages.where(F.col("run_id").isin(company)), "constituent_pages")
+        for table in ("bar_requests", "profile_responses"):
+            store.write(load(spark, source, table).where(F.col("run_id").isin(company + stock)), table)
+        return store
+    single = landing("single")
+    single.create_tables()
+    for run, is_stock in sorted([(r, False) for r in company] + [(r, True) for r in stock]):
+        part = Store(spark, str(tmp_path / f"run-{run}-{is_stock}"))
+        if is_stock:
+            try:
+                jobs.refresh_prices(single, landed.where(F.col("run_id") == run),
+                                    single.read("bar_requests").where(F.col("run_id") == run), T1)
+            except jobs.BatchRejected:
+                pass
+        else:
+            part.write(pages.where(F.col("run_id") == run), "constituent_pages")
+            single.attach("constituent_pages", part.path("constituent_pages"))
+            jobs.refresh_companies(single, T1)
+
+    whole = landing("whole")
+    for _ in range(2):
+        jobs.first_load(whole, T1)
+        for table in ("company", "daily_stock_price", "daily_stock_indicator", "etl_job_history"):
+            assert rows(whole.read(table)) == rows(single.read(table)), table
+        assert whole.read("etl_error_log").count() == single.read("etl_error_log").count()
+    statuses = [r.job_status for r in whole.read("etl_job_history").collect()]
+    assert statuses.count("failed") == 1 and "running" not in statuses

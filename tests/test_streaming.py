@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
@@ -58,7 +59,7 @@ def test_stream_equals_runs_applied_in_order(spark, data_dir, tmp_path):
     # One more made-up bar of a run that was applied before arrives late.
     late = streamed.read("landed_bars").limit(1).withColumn("request_id", F.lit(-1).cast("long"))
     assert apply_runs(streamed, late, AT) == []
-    assert [r.request_id for r in spark.read.parquet(streamed.path(LATE_BARS)).collect()] == [-1]
+    assert [r.request_id for r in streamed.read(LATE_BARS).collect()] == [-1]
 
     n_jobs = streamed.read("etl_job_history").count()
     refresh_on_arrival(streamed, checkpoint=str(tmp_path / "ckpt"), at=AT)
@@ -80,3 +81,29 @@ def test_restart_dates_follow_the_earlier_runs(spark):
     found = sorted((r.ticker, str(r.trade_date), r.run_id) for r in kept.collect())
     left_out = [("A", "2024-01-01", 1), ("A", "2024-01-02", 2), ("B", "2023-03-01", 3)]
     assert found == sorted(row for row in landed if row not in left_out)
+
+
+def test_a_stop_within_a_micro_batch_leaves_no_trace(spark, data_dir, tmp_path, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    runs = sorted(r[0] for r in load(spark, root, "landed_bars").select("run_id").distinct()
+                  .collect())[:4]
+    whole = seeded(spark, root, tmp_path / "whole", runs, runs[1])
+    refresh_on_arrival(whole, checkpoint=str(tmp_path / "ckpt-whole"), at=AT)
+
+    # The runs after the rejected one stop once their prices are written, before the commit.
+    stopped, merge = seeded(spark, root, tmp_path / "stopped", runs, runs[1]), jobs.merge_prices_into
+
+    def merge_and_stop(store, *args):
+        merge(store, *args)
+        if applied_runs(store):
+            raise KeyboardInterrupt
+    landed = stopped.read("landed_bars")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(jobs, "merge_prices_into", merge_and_stop)
+        apply_runs(stopped, landed, AT, batch_id=0)
+    assert applied_runs(stopped) == set(runs[:2])
+    again = Store(spark, stopped.root)
+    assert apply_runs(again, landed, AT, batch_id=0) == runs[2:]
+    assert not again.exists(LATE_BARS)
+    for table in ("daily_stock_price", "daily_stock_indicator", "etl_job_history"):
+        assert rows(again, table) == rows(whole, table)

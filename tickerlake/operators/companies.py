@@ -16,7 +16,7 @@ from tickerlake.functions.text import company_name, vendor_ticker
 from tickerlake.sources.pages import extract_constituents
 from tickerlake.sources.profiles import parse_payload
 
-PROFILE_TASK = "extract_company_info"
+PROFILE_TASK = "look_up_profiles"
 
 
 def newest_run_pages(pages: DataFrame) -> DataFrame:
@@ -67,30 +67,82 @@ def resolve_profile_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
+def profiles_of(listed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Company rows from the successful lookups of listed tickers: run_id, ticker, attributes.
+
+    ``listed`` has the tickers of each run; repeats do not matter.
+    """
+    found = (resolve_profile_attempts(responses).where(F.col("outcome") == "ok")
+             .join(listed, ["run_id", "ticker"], "left_semi")
+             .select("run_id", "ticker", parse_payload(F.col("payload")).alias("p")))
+    name = company_name(F.col("p.longName"), F.col("p.shortName"), F.col("ticker"))
+    return found.select("run_id", "ticker", name.alias("company_name"), *[
+        F.col(f"p.{c}").alias(c) for c in schemas.COMPANY_ATTRIBUTES[1:]])
+
+
 def company_profiles(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Company rows from the newest run's successful lookups of listed tickers."""
     newest = pages.select(F.max("run_id")).scalar()
-    listed = listed_tickers(pages).select("ticker")
-    resolved = (resolve_profile_attempts(responses.where(F.col("run_id") == newest))
-                .where(F.col("outcome") == "ok"))
-    p = parse_payload(F.col("payload"))
-    return (resolved.join(listed, "ticker", "left_semi")
-            .select("ticker", p.alias("p"))
-            .select("ticker",
-                    company_name(F.col("p.longName"), F.col("p.shortName"),
-                                 F.col("ticker")).alias("company_name"),
-                    *[F.col(f"p.{c}").alias(c) for c in ("sector", "industry", "country",
-                                                         "exchange")]))
+    return profiles_of(listed_symbols(newest_run_pages(pages)),
+                       responses.where(F.col("run_id") == newest)).drop("run_id")
+
+
+def company_history(runs: DataFrame, listed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every version of each company over all company runs, as the refresh would leave it.
+
+    ``runs`` has the run_id and fetched_at of each run, ``listed`` its tickers. A version starts
+    with the run that first brings it and lasts until the ticker's next one (``valid_to`` is
+    NULL on the last). A listed ticker without a profile stays as it was; one that is no longer
+    listed becomes inactive. A run without any listed ticker or profile changes nothing.
+
+    Only runs that can change a ticker are looked at: those with its profile, and the first one
+    after it was listed. So the rows grow with the lookups, not with tickers times runs.
+    """
+    profiles = profiles_of(listed, responses)
+    order = Window.orderBy("run_id")  # one row for each company run
+    chain = runs.join(profiles.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(
+        F.min("fetched_at").alias("valid_from")).withColumn("next_run", F.lead("run_id").over(order))
+
+    members = listed.select("run_id", "ticker").distinct().join(
+        chain.select("run_id", "next_run"), "run_id")
+    series = Window.partitionBy("ticker").orderBy("run_id")
+    left = members.withColumn("_listed", F.lead("run_id").over(series)).where(
+        F.col("next_run").isNotNull() & ~F.col("next_run").eqNullSafe(F.col("_listed")))
+
+    attributes = F.struct(*schemas.COMPANY_ATTRIBUTES)
+    events = profiles.select("ticker", "run_id", attributes.alias("_v"), F.lit(True).alias("is_active")
+                             ).unionByName(left.select("ticker", F.col("next_run").alias("run_id"),
+                                                       F.lit(None).alias("_v"),
+                                                       F.lit(False).alias("is_active")))
+    states = events.withColumn("_v", F.last("_v", ignorenulls=True).over(series)).where(
+        F.col("_v").isNotNull()).withColumn("_state", F.struct("_v", "is_active"))
+    versions = states.withColumn("_before", F.lag("_state").over(series)).where(
+        ~F.col("_state").eqNullSafe(F.col("_before")))
+    dated = versions.join(chain.select("run_id", "valid_from"), "run_id")
+    return dated.select(
+        "ticker", F.col("run_id").alias("from_run_id"), "valid_from",
+        F.lead("valid_from").over(series).alias("valid_to"), "_v.*", "is_active")
+
+
+def active_during(history: DataFrame) -> DataFrame:
+    """When each company was active: ticker, from_run_id and to_run_id (exclusive, or NULL)."""
+    series = Window.partitionBy("ticker").orderBy("from_run_id")
+    return history.select("ticker", "from_run_id", F.lead("from_run_id").over(series)
+                          .alias("to_run_id"), "is_active").where("is_active").drop("is_active")
 
 
 def company_run_summary(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Audit counts of each company run: symbols listed, profiles obtained, lookups failed.
+    """Audit counts of each company run: symbols listed, profiles obtained, lookups failed."""
+    return run_counts(pages.select("run_id"), extract_constituents(pages), responses)
+
+
+def run_counts(runs: DataFrame, listed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Audit counts of each run, from its listed symbols with their repeats.
 
     A run without symbols had nothing to look up: its counts are zero whatever was answered.
     """
-    runs = pages.select("run_id").distinct()
-    listed = extract_constituents(pages).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("total"))
+    runs = runs.select("run_id").distinct()
+    listed = listed.groupBy("run_id").agg(F.count(F.lit(1)).alias("total"))
     outcomes = resolve_profile_attempts(responses).groupBy("run_id").agg(
         F.count_distinct(F.when(F.col("outcome") == "ok", F.col("ticker"))).alias("ok"),
         F.count_distinct(F.when(F.col("outcome") == "failed", F.col("ticker"))).alias("bad"))
@@ -128,13 +180,11 @@ def membership_changes(pages: DataFrame) -> DataFrame:
                     .alias("change")))
 
 
-def failed_lookup_errors(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """One extract error per listed ticker of the newest run whose lookups all failed."""
-    newest = pages.select(F.max("run_id")).scalar()
-    listed = listed_tickers(pages).select("ticker")
-    return (resolve_profile_attempts(responses.where(F.col("run_id") == newest))
-            .where(F.col("outcome") == "failed").join(listed, "ticker", "left_semi")
-            .select("ticker", F.lit("extract").alias("pipeline_step"),
+def failed_lookup_errors(listed: DataFrame, responses: DataFrame) -> DataFrame:
+    """One extract error for each run and listed ticker whose lookups all failed."""
+    return (resolve_profile_attempts(responses).where(F.col("outcome") == "failed")
+            .join(listed, ["run_id", "ticker"], "left_semi")
+            .select("run_id", "ticker", F.lit("extract").alias("pipeline_step"),
                     F.lit(PROFILE_TASK).alias("task_name"),
                     F.coalesce("error_type", F.lit("UnknownError")).alias("error_type"),
                     F.coalesce("error_msg", F.lit("")).alias("error_msg")))

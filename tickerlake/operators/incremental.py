@@ -5,9 +5,9 @@ the two newest stored days again (late corrections of those days are picked up).
 Its indicators need the 119 stored rows before that day as well; with the 121-row
 history tail the incremental result equals a full recompute over stored prices.
 
-Top-k per ticker (restart dates, history tail) is a rank filter over a window; Spark
-plans it as a ``WindowGroupLimit`` that prunes each map partition to the top rows
-before the exchange, so repeated stored keys do not reach the shuffle.
+Top-k per ticker (restart dates, history tail) is a rank filter over trade dates alone; Spark
+plans it as a ``WindowGroupLimit`` that prunes each map partition to the top dates before the
+exchange. Rows that repeat one of those dates are sorted out after it.
 """
 
 from __future__ import annotations
@@ -52,14 +52,46 @@ def plan_refresh(company: DataFrame, prices: DataFrame,
                     .otherwise(F.lit("incremental")).alias("load_mode")))
 
 
+def newest_rows(prices: DataFrame, rows: int = schemas.HISTORY_ROWS,
+                values: tuple[str, ...] = ("adj_close_price", "volume")) -> DataFrame:
+    """The stored rows of each ticker's newest ``rows`` dates, one for each date."""
+    w = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
+    newest = (prices.where(F.col("trade_date").isNotNull())
+              .select("ticker", "trade_date", "created_at", *(v for v in values if v != "created_at"),
+                      F.dense_rank().over(w).alias("_r")).where(F.col("_r") <= rows))
+    return stored_series(newest, values)
+
+
 def history_tail(prices: DataFrame, plan: DataFrame, rows: int = schemas.HISTORY_ROWS
                  ) -> DataFrame:
     """Newest ``rows`` stored rows (one per date) of each incremental ticker."""
     incremental = plan.where(F.col("load_mode") == "incremental").select("ticker")
-    series = stored_series(prices.join(incremental, "ticker", "left_semi"))
-    w = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
-    return (series.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= rows)
-            .select("ticker", "trade_date", "adj_close_price", "volume"))
+    return newest_rows(prices.join(incremental, "ticker", "left_semi"), rows)
+
+
+def price_tail(prices: DataFrame) -> DataFrame:
+    """What a refresh needs to know of the stored prices: each ticker's newest 121 rows.
+
+    Restart dates, indicators and creation times can be taken from it as from the prices.
+    """
+    return newest_rows(prices, values=("adj_close_price", "volume", "created_at"))
+
+
+def moved_tail(tail: DataFrame, batch: DataFrame, rows: int = schemas.HISTORY_ROWS) -> DataFrame:
+    """The tail after a load; ``batch`` has the new price rows with their creation times.
+
+    ``loaded`` is true for one row of each ticker in the batch.
+    """
+    columns = ["ticker", "trade_date", "adj_close_price", "volume", "created_at"]
+    both = tail.select(*columns, F.lit(False).alias("_new")).unionByName(
+        batch.select(*columns, F.lit(True).alias("_new")))
+    w = Window.partitionBy("ticker").orderBy(F.desc("trade_date"), F.desc("_new"))
+    newer = both.withColumns({
+        "_after": F.lag("trade_date").over(w),
+        "_any_new": F.max("_new").over(Window.partitionBy("ticker"))})
+    dates = newer.where(F.col("_after").isNull() | (F.col("_after") != F.col("trade_date")))
+    return (dates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= rows)
+            .select(*columns, ((F.col("_r") == 1) & F.col("_any_new")).alias("loaded")))
 
 
 def select_refresh_bars(landed: DataFrame, plan: DataFrame) -> DataFrame:
@@ -78,14 +110,18 @@ def newest_days(rows: DataFrame, *by: str, n: int = schemas.REFRESH_ROWS) -> Dat
             .groupBy(*by).agg(F.sort_array(F.collect_set("trade_date"), False).alias("days")))
 
 
-def bars_by_restart(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH_ROWS
-                    ) -> DataFrame:
+def bars_by_restart(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH_ROWS,
+                    backfill_start=schemas.BACKFILL_START) -> DataFrame:
     """Clean bars of several runs, each from its ticker's restart date in that run on.
 
     A run restarts at the second-newest day among the stored prices and all earlier runs. Bars
     that an earlier run left out are older than that day, so they need not be told apart, and
-    all runs are planned at once. ``bars`` has ``run_id`` and none before the backfill start.
+    all runs are planned at once. ``start_date`` is NULL for a ticker that the run backfills.
     """
+    first = refresh_start_dates(prices, n)
+    bars = bars.join(first, "ticker", "left").where(
+        F.col("trade_date") >= F.coalesce("refresh_start_date", F.lit(backfill_start))
+    ).drop("refresh_start_date")
     stored = newest_days(prices, "ticker", n=n).withColumn("run_id", F.lit(None).cast("long"))
     landed = newest_days(bars, "ticker", "run_id", n=n)
     earlier = Window.partitionBy("ticker").orderBy("run_id").rowsBetween(
@@ -97,6 +133,30 @@ def bars_by_restart(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH
             .where(F.col("start_date").isNull() | (F.col("trade_date") >= F.col("start_date"))))
 
 
+def indicators_by_run(bars: DataFrame, prices: DataFrame) -> DataFrame:
+    """The indicators that stay after several runs, each computed from what its run knew.
+
+    ``bars`` has one bar for each ticker, run and day, with ``start_date`` as above. The last run
+    that loaded a day gives its indicators, from the values that the stored prices and the runs
+    up to that one had. A backfilled ticker has nothing but the run's own bars.
+    """
+    bars = bars.select("ticker", "run_id", "trade_date", "volume",
+                       to_price("adj_close_price").alias("adj_close_price"),
+                       F.col("start_date").isNull().alias("alone"))
+    runs = bars.select("ticker", "alone", F.col("run_id").alias("of_run")).distinct()
+    stored = newest_rows(prices).withColumn("run_id", F.lit(None).cast("long"))
+    known = stored.unionByName(bars.drop("alone")).join(runs, "ticker").where(
+        F.when(F.col("alone"), F.col("run_id") == F.col("of_run"))
+        .otherwise(F.coalesce(F.col("run_id") <= F.col("of_run"), F.lit(True))))
+    last = F.max_by(F.struct("adj_close_price", "volume", "run_id"),
+                    F.coalesce("run_id", F.lit(-2 ** 63)))
+    series = known.groupBy("ticker", "of_run", "trade_date").agg(last.alias("v")).select(
+        "ticker", "of_run", "trade_date", "v.*")
+    rows = with_indicators(series, partition=["ticker", "of_run"]).where("run_id = of_run")
+    newest = F.max_by(F.struct(*schemas.INDICATOR_VALUE_COLUMNS), "of_run")
+    return rows.groupBy(*schemas.KEY).agg(newest.alias("v")).select(*schemas.KEY, "v.*")
+
+
 def missing_tickers(plan: DataFrame, landed: DataFrame) -> DataFrame:
     """Planned tickers with no landed row at all, as NoDataReturned fetch errors."""
     return (plan.select("ticker").join(landed.select("ticker").distinct(), "ticker", "left_anti")

@@ -58,7 +58,7 @@ def stored_series(prices: DataFrame, values: tuple[str, ...] = ("adj_close_price
 
 def with_indicators(series: DataFrame, price: str = "adj_close_price", volume: str = "volume",
                     windows: tuple[int, ...] = schemas.MA_WINDOWS,
-                    partition: str = "ticker", order: str = "trade_date") -> DataFrame:
+                    partition: str | list[str] = "ticker", order: str = "trade_date") -> DataFrame:
     """Add daily_return, volume_change_rate and ma<N> for each N in ``windows``.
 
     ``price`` must be ``decimal(12,4)`` and ``volume`` a long. daily_return is

@@ -6,12 +6,10 @@ with NULL counts, one error with a NULL ticker names the step and task, and the
 exception is re-raised; each audit write is best effort, so an audit failure never
 hides the original error.
 
-Writes are ordered so that a rerun repairs a crash: the batch is validated before
-anything is written, indicators are written before prices (prices define the restart
-dates, so a crash in between is redone by the next run), and every merged result is
-checkpointed into the shared checkpoint folder before it replaces a table it was
-computed from. Price and indicator merges read and rewrite only the year partitions
-that receive batch rows.
+The batch is validated before anything is written. Prices, indicators, errors and the closed
+job row then become valid in one commit of the store, so a job that stops at any point has
+either changed all of them or none. A refresh reads no stored prices: each ticker's newest
+rows are kept as a small table beside them, which every load moves on.
 """
 
 from __future__ import annotations
@@ -30,7 +28,8 @@ from tickerlake.operators.bars import (LANDING, clean_bars, dedupe_landed_bars,
                                        incomplete_bars, newest_bars)
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.operators.reports import overlay_landings
-from tickerlake.storage import Store
+from tickerlake.session import written
+from tickerlake.storage import Store, years_of
 
 
 class BatchRejected(Exception):
@@ -38,31 +37,29 @@ class BatchRejected(Exception):
 
 
 class JobRun:
-    """One audited run of a job over a store, or ``n_jobs`` runs that are applied together."""
+    """One audited run of a job over a store, or several runs that are applied together."""
 
     def __init__(self, store: Store, job_name: str, at: dt.datetime | None = None,
-                 n_jobs: int = 1):
+                 job_ids: list[int] | None = None):
         self.store = store
-        self.n_jobs = n_jobs
         self.job_name = job_name
         self.at = at
-        self.job_id: int | None = None
+        self.job_ids = job_ids
         self.step = "extract"
         self.task = job_name
 
     @property
-    def job_ids(self) -> range:
-        return range(self.job_id, self.job_id + self.n_jobs)
-
-    def open(self) -> int:
-        """Append a 'running' row for each run under the next job ids (one writer is assumed)."""
-        history = self.store.read("etl_job_history")
-        self.job_id = (history.select(F.coalesce(F.max("job_id"), F.lit(0))).first()[0]) + 1
-        row = audit.start_job(history.limit(0), self.job_name, self.at).select(
-            F.explode(F.lit(list(self.job_ids)).cast("array<long>")).alias("job_id"),
+    def job_id(self) -> int:
+        return self.job_ids[0]
+
+    def open(self) -> None:
+        """Write a 'running' row for each run, by default one under the next job id."""
+        self.job_ids = self.job_ids or [next_job_id(self.store)]
+        history = self.store.read("etl_job_history").limit(0)
+        row = audit.start_job(history, self.job_name, self.at).select(
+            F.explode(F.lit(self.job_ids).cast("array<long>")).alias("job_id"),
             *schemas.JOB_COLUMNS[1:])
-        self.store.append(row, "etl_job_history")
-        return self.job_id
+        self.store.merge(row, "etl_job_history")
 
     def at_step(self, step: str, task: str) -> None:
         self.step, self.task = step, task
@@ -72,38 +69,51 @@ class JobRun:
         log = self.store.read("etl_error_log")
         self.store.append(audit.new_error_rows(log, errors), "etl_error_log")
 
-    def finish(self, *counts: tuple[int, int, int]) -> None:
-        """Close every run with its (total, success, failed) records."""
+    def _rows(self, job_ids: list[int]) -> DataFrame:
+        return self.store.read("etl_job_history").where(F.col("job_id").isin(job_ids))
+
+    def finish(self, counts: dict[int, tuple[int, int, int]]) -> None:
+        """Close runs, given by job id, with their (total, success, failed) records."""
         summary = self.store.spark.createDataFrame(
             [(job_id, *count, "partial_success" if count[2] > 0 else "success")
-             for job_id, count in zip(self.job_ids, counts, strict=True)],
+             for job_id, count in counts.items()],
             "run_id long, total_record int, success_record int, failed_record int, "
             "job_status string")
-        self.store.write(audit.finish_job(self.store.read("etl_job_history"), summary, self.at),
+        self.store.merge(audit.finish_job(self._rows(list(counts)), summary, self.at),
+                         "etl_job_history")
+
+    def _mark_failed(self, job_ids: list[int]) -> None:
+        self.store.merge(audit.fail_job(self._rows(job_ids), *job_ids, at=self.at),
                          "etl_job_history")
 
-    def fail(self, exc: BaseException) -> None:
-        try:
-            self.store.write(audit.fail_job(self.store.read("etl_job_history"), *self.job_ids,
-                                            at=self.at), "etl_job_history")
-        except Exception:
-            pass
-        try:
-            at = self.at or dt.datetime.now(dt.timezone.utc)
-            err = self.store.spark.createDataFrame(
-                [(job_id, None, self.step, self.task, type(exc).__name__, str(exc) or
-                  type(exc).__name__, at) for job_id in self.job_ids],
-                "job_id long, ticker string, pipeline_step string, task_name string, "
-                "error_type string, error_msg string, occurred_at timestamp")
-            self.log_errors(err)
-        except Exception:
-            pass
+    def _log_failure(self, exc: BaseException, job_ids: list[int]) -> None:
+        at = self.at or dt.datetime.now(dt.timezone.utc)
+        self.log_errors(self.store.spark.createDataFrame(
+            [(job_id, None, self.step, self.task, type(exc).__name__, str(exc) or
+              type(exc).__name__, at) for job_id in job_ids],
+            "job_id long, ticker string, pipeline_step string, task_name string, "
+            "error_type string, error_msg string, occurred_at timestamp"))
+
+    def fail(self, exc: BaseException, job_ids: list[int] | None = None) -> None:
+        """Record a failure as far as that can be done; ``exc`` matters more than its record."""
+        job_ids = self.job_ids if job_ids is None else job_ids
+        for record in (self._mark_failed, lambda ids: self._log_failure(exc, ids)):
+            try:
+                record(job_ids)
+            except Exception:
+                pass
+
+    def reject(self, exc: BatchRejected, job_id: int) -> None:
+        """Record that a run was rejected, so that it counts as applied."""
+        self._mark_failed([job_id])
+        self._log_failure(exc, [job_id])
 
 
 @contextmanager
-def audited(store: Store, job_name: str, at: dt.datetime | None = None, n_jobs: int = 1):
+def audited(store: Store, job_name: str, at: dt.datetime | None = None,
+            job_ids: list[int] | None = None):
     """Run a block as audited job runs; failures are recorded, then re-raised."""
-    run = JobRun(store, job_name, at, n_jobs)
+    run = JobRun(store, job_name, at, job_ids)
     run.open()
     try:
         yield run
@@ -112,30 +122,42 @@ def audited(store: Store, job_name: str, at: dt.datetime | None = None, n_jobs:
         raise
 
 
-def _years(df: DataFrame) -> list[int]:
-    """Calendar years present in ``df`` (bounded by the calendar, not by the data)."""
-    return sorted(r[0] for r in df.select(F.year("trade_date")).distinct().collect()
-                  if r[0] is not None)
+def next_job_id(store: Store) -> int:
+    return store.read("etl_job_history").select(F.coalesce(F.max("job_id"), F.lit(0))).first()[0] + 1
+
+
+def stored_tail(store: Store) -> DataFrame:
+    """Each ticker's newest stored rows: the kept state, or taken from the prices anew."""
+    if store.exists("price_tail"):
+        return store.read("price_tail")
+    return written(incremental.price_tail(store.read("daily_stock_price")), "tail")[0]
+
+
+def merge_prices_into(store: Store, batch: DataFrame, run_at=None, tail: DataFrame | None = None
+                      ) -> int:
+    """Upsert the batch into the stored prices and move the tail on; return its tickers.
+
+    Where ``tail`` holds every stored day of the batch, as for a refresh batch, no stored price
+    is read.
+    """
+    stored = store.read("daily_stock_price", years_of(batch)) if tail is None else tail
+    rows, _ = written(merge.stamped(merge.price_rows(batch), stored, run_at), "prices")
+    moved = incremental.moved_tail(stored_tail(store) if tail is None else tail, rows)
+    moved, counts = written(moved, "tail", tickers=F.count_if("loaded"))
+    with store.transaction():
+        store.merge(rows, "daily_stock_price")
+        store.write(moved.drop("loaded"), "price_tail")
+    return counts["tickers"] or 0
 
 
-def merge_prices_into(store: Store, batch: DataFrame, run_at=None,
-                      years: list[int] | None = None) -> None:
-    """Upsert the batch into the stored prices, rewriting only the touched years."""
-    years = _years(batch) if years is None else years
-    if not years:
-        return
-    stored = store.read("daily_stock_price", years)
-    store.replace_years(merge.upsert_prices(stored, batch, run_at), "daily_stock_price")
+def merge_indicators_into(store: Store, rows: DataFrame, run_at=None) -> None:
+    """Upsert indicator rows into the stored indicators; stored rows stay where they are."""
+    stored = store.read("daily_stock_indicator", years_of(rows))
+    store.merge(merge.stamped(rows, stored, run_at), "daily_stock_indicator")
 
 
-def merge_indicators_into(store: Store, rows: DataFrame, run_at=None,
-                          years: list[int] | None = None) -> None:
-    """Upsert indicator rows into the stored indicators, rewriting only the touched years."""
-    years = _years(rows) if years is None else years
-    if not years:
-        return
-    stored = store.read("daily_stock_indicator", years)
-    store.replace_years(merge.upsert_indicators(stored, rows, run_at), "daily_stock_indicator")
+def _job_of(run_id: Column, jobs: dict[int, int]) -> Column:
+    return F.create_map(*(F.lit(x) for pair in jobs.items() for x in pair))[run_id]
 
 
 def _breach() -> Column:
@@ -143,16 +165,8 @@ def _breach() -> Column:
     return reduce(or_, quality.batch_rules().values())
 
 
-def _load_batch(run: JobRun, batch: DataFrame, plan: DataFrame, prices: DataFrame,
-                years: list[int]) -> None:
-    """Write a valid batch's indicators, then its prices."""
-    if years:
-        run.at_step("transform", "compute_indicators")
-        rows = incremental.compute_indicators(batch, plan, prices).checkpoint(eager=True)
-        run.at_step("load", "upsert_indicators")
-        merge_indicators_into(run.store, rows, run.at, years)
-        run.at_step("load", "upsert_prices")
-        merge_prices_into(run.store, batch, run.at, years)
+def _rejection(n: int) -> BatchRejected:
+    return BatchRejected(f"{n} refresh batch rows break a storage rule")
 
 
 def refresh_prices(store: Store, landed: DataFrame | None = None,
@@ -167,98 +181,187 @@ def refresh_prices(store: Store, landed: DataFrame | None = None,
     requests = store.read("bar_requests") if requests is None else requests
     with audited(store, "stock_etl", at) as run:
         run.at_step("extract", "plan_refresh")
-        prices = store.read("daily_stock_price")
-        plan = incremental.plan_refresh(store.read("company"), prices).checkpoint(eager=True)
+        tail = stored_tail(store)
+        plan, planned = written(incremental.plan_refresh(store.read("company"), tail), "plan",
+                                n=F.count("*"))
         run.at_step("extract", "select_refresh_bars")
-        batch = incremental.select_refresh_bars(landed, plan).checkpoint(eager=True)
+        batch, found = written(incremental.select_refresh_bars(landed, plan), "batch",
+                               n=F.count("*"), bad=F.count_if(_breach()))
         run.at_step("load", "validate_price_batch")
-        stats = batch.agg(F.count_if(_breach()).alias("bad"),
-                          F.count_distinct("ticker").alias("tickers"),
-                          F.collect_set(F.year("trade_date")).alias("years")).first()
-        if stats.bad:
-            raise BatchRejected(f"{stats.bad} refresh batch rows break a storage rule")
-        _load_batch(run, batch, plan, prices, sorted(stats.years))
-        n_failed = 0
-        if log_fetch_errors:
-            run.at_step("load", "append_errors")
-            errors = audit.fetch_errors(requests)
-            n_failed = errors.count()
-            if n_failed:
-                run.log_errors(errors)
-        run.at_step("load", "finish_job")
-        run.finish((plan.count(), stats.tickers, n_failed))
+        if found["bad"]:
+            raise _rejection(found["bad"])
+        with store.transaction():
+            loaded = 0
+            if found["n"]:
+                run.at_step("transform", "compute_indicators")
+                rows, _ = written(incremental.compute_indicators(batch, plan, tail), "indicators")
+                run.at_step("load", "upsert_indicators")
+                merge_indicators_into(store, rows, at)
+                run.at_step("load", "upsert_prices")
+                loaded = merge_prices_into(store, batch, at, tail)
+            failed = 0
+            if log_fetch_errors:
+                run.at_step("load", "append_errors")
+                errors, counts = written(audit.fetch_errors(requests), "errors", n=F.count("*"))
+                failed = counts["n"] or 0
+                if failed:
+                    run.log_errors(errors)
+            run.at_step("load", "finish_job")
+            run.finish({run.job_id: (planned["n"] or 0, loaded, failed)})
         return run.job_id
 
 
-def runs_to_check(store: Store, landed: DataFrame) -> set[int]:
-    """Runs with a bar that could be rejected, or that lies before the backfill start."""
-    bars = clean_bars(landed, keep=("run_id",)).join(
-        incremental.active_tickers(store.read("company")), "ticker", "left_semi")
-    early = F.col("trade_date") < F.lit(schemas.BACKFILL_START)
-    return {r[0] for r in bars.where(_breach() | early).select("run_id").distinct().collect()}
-
+def refresh_prices_of_runs(store: Store, landed: DataFrame, requests: DataFrame, runs: list[int],
+                           at: dt.datetime | None = None, job_ids: list[int] | None = None,
+                           active: dict[int, int] | None = None, applied=None) -> None:
+    """Apply several stock runs in order, as if ``refresh_prices`` was called for one after another.
 
-def refresh_prices_of_runs(store: Store, landed: DataFrame, requests: DataFrame,
-                           runs: list[int], at: dt.datetime | None = None) -> None:
-    """Apply several stock runs at once, with the prices that ``refresh_prices`` leaves if it is
-    called for one after another.
+    Restart dates, batches and indicators of all runs come from one plan, in which each run sees
+    what the stored prices and the runs before it hold. A run that breaks a storage rule is
+    rejected by itself: the runs before it are written, then the rest is planned anew without it.
 
-    None of the runs may be among ``runs_to_check``. Each has its own job row and errors.
-    Indicators are computed once, from the prices that the last run leaves.
+    ``landed`` and ``requests`` hold the rows of these runs. Without ``job_ids``, the next ids are
+    taken, and failed fetches are logged under their run's id, as ``refresh_prices`` does. By default the active companies of
+    the store limit them; with ``active``, which gives the number of active tickers of each run,
+    they are taken as limited already. ``applied`` is called with the runs of each commit,
+    within it.
     """
-    with audited(store, "stock_etl", at, len(runs)) as job:
-        job.at_step("extract", "plan_refresh")
-        prices = store.read("daily_stock_price")
-        plan = incremental.plan_refresh(store.read("company"), prices).checkpoint(eager=True)
-        job.at_step("extract", "select_refresh_bars")
-        bars = clean_bars(landed, keep=("run_id", *LANDING)).join(
-            plan.select("ticker"), "ticker", "left_semi")
-        bars = incremental.bars_by_restart(bars, prices).checkpoint(eager=True)
-        batch = newest_bars(bars, ("run_id", *LANDING)).select(
-            *schemas.PRICE_COLUMNS).checkpoint(eager=True)
-        _load_batch(job, batch, plan, prices, _years(batch))
-        job.at_step("load", "append_errors")
-        errors = audit.fetch_errors(requests)
-        failed = dict(errors.groupBy("job_id").count().collect())
-        if failed:
-            job.log_errors(errors)
-        job.at_step("load", "finish_job")
-        loaded = dict(bars.groupBy("run_id").agg(F.count_distinct("ticker")).collect())
-        total = plan.count()
-        job.finish(*((total, loaded.get(run, 0), failed.get(run, 0)) for run in runs))
+    first = next_job_id(store)
+    jobs = dict(zip(runs, job_ids or range(first, first + len(runs)), strict=True))
+    if active is None:
+        tickers = incremental.active_tickers(store.read("company"))
+        landed, active = landed.join(tickers, "ticker", "left_semi"), dict.fromkeys(runs, tickers.count())
+    with audited(store, "stock_etl", at, list(jobs.values())) as job:
+        bars, _ = written(clean_bars(landed, keep=("run_id", *LANDING)), "bars")
+        errors, _ = written(audit.fetch_errors(requests).withColumn("run_id", F.col("job_id")), "errors")
+        if job_ids:
+            errors = errors.withColumn("job_id", _job_of(F.col("run_id"), jobs))
+        failed = dict(errors.groupBy("run_id").count().collect())
+        while runs:
+            job.at_step("extract", "select_refresh_bars")
+            tail = stored_tail(store)
+            left = incremental.bars_by_restart(bars.where(F.col("run_id").isin(runs)), tail)
+            values = [c for c in left.columns if c not in ("ticker", "run_id", "trade_date")]
+            batch, _ = written(left.groupBy("ticker", "run_id", "trade_date").agg(
+                F.max_by(F.struct(*values), F.struct(*LANDING)).alias("v")).select(
+                "ticker", "run_id", "trade_date", "v.*"), "batch")
+            job.at_step("load", "validate_price_batch")
+            found = {r.run_id: r for r in batch.groupBy("run_id").agg(
+                F.count_if(_breach()).alias("bad"), F.count_distinct("ticker").alias("n")).collect()}
+            rejected = min((run for run, r in found.items() if r.bad), default=None)
+            good = [run for run in runs if rejected is None or run < rejected]
+            with store.transaction():
+                if found.keys() & set(good):
+                    batch = batch.where(F.col("run_id").isin(good))
+                    job.at_step("transform", "compute_indicators")
+                    rows, _ = written(incremental.indicators_by_run(batch, tail), "indicators")
+                    job.at_step("load", "upsert_indicators")
+                    merge_indicators_into(store, rows, at)
+                    job.at_step("load", "upsert_prices")
+                    newest, _ = written(newest_bars(batch, ("run_id",)), "newest")
+                    merge_prices_into(store, newest, at, tail)
+                if failed.keys() & set(good):
+                    job.at_step("load", "append_errors")
+                    job.log_errors(errors.where(F.col("run_id").isin(good)))
+                job.at_step("load", "finish_job")
+                if good:
+                    job.finish({jobs[run]: (active[run], found[run].n if run in found else 0,
+                                            failed.get(run, 0)) for run in good})
+                if rejected is not None:
+                    job.at_step("load", "validate_price_batch")
+                    job.reject(_rejection(found[rejected].bad), jobs[rejected])
+                    good.append(rejected)
+                if applied:
+                    applied(good)
+            runs = [run for run in runs if run not in good]
+            job.job_ids = [jobs[run] for run in runs]
 
 
 def refresh_companies(store: Store, at: dt.datetime | None = None) -> int:
     """Apply the newest company run to the company dimension, with audit."""
     with audited(store, "company_etl", at) as run:
-        pages = store.read("constituent_pages")
-        responses = store.read("profile_responses")
         run.at_step("extract", "list_members")
-        listed = companies.listed_tickers(pages).checkpoint(eager=True)
+        pages = companies.newest_run_pages(store.read("constituent_pages"))
+        listed, _ = written(companies.listed_symbols(pages), "listed")
+        newest = pages.select("run_id").distinct()
+        responses = store.read("profile_responses").join(newest, "run_id", "left_semi")
         run.at_step("extract", companies.PROFILE_TASK)
-        profiles = companies.company_profiles(pages, responses).checkpoint(eager=True)
-        run.at_step("load", "update_companies")
-        updated = merge.refresh_company_dimension(store.read("company"), listed, profiles)
-        store.write(updated, "company")
-        run.at_step("load", "append_errors")
-        errors = (companies.failed_lookup_errors(pages, responses)
-                  .select(F.lit(run.job_id).cast("long").alias("job_id"), "ticker",
-                          "pipeline_step", "task_name", "error_type", "error_msg",
-                          F.current_timestamp().alias("occurred_at") if at is None
-                          else F.lit(at).cast("timestamp").alias("occurred_at"))
-                  .checkpoint(eager=True))
-        if errors.count():
-            run.log_errors(errors)
-        run.at_step("load", "finish_job")
-        newest = pages.select(F.max("run_id")).scalar()
-        summary = companies.company_run_summary(pages, responses).where(
-            F.col("run_id") == newest).first()
-        total, success, failed = ((summary.total_record, summary.success_record,
-                                   summary.failed_record) if summary else (0, 0, 0))
-        run.finish((total, success, failed))
+        profiles, _ = written(companies.profiles_of(listed, responses).drop("run_id"), "profiles")
+        with store.transaction():
+            run.at_step("load", "update_companies")
+            store.write(merge.refresh_company_dimension(store.read("company"), listed, profiles),
+                        "company")
+            run.at_step("load", "append_errors")
+            _log_failed_lookups(run, listed, responses, {})
+            run.at_step("load", "finish_job")
+            counts = companies.run_counts(newest, listed, responses).first()
+            run.finish({run.job_id: tuple(counts)[1:4] if counts else (0, 0, 0)})
         return run.job_id
 
 
+def _log_failed_lookups(run: JobRun, listed: DataFrame, responses: DataFrame, jobs: dict[int, int]
+                        ) -> None:
+    """Log the failed lookups of each run under its job id, by default under the only one."""
+    job_id = _job_of(F.col("run_id"), jobs) if jobs else F.lit(run.job_id)
+    at = F.current_timestamp() if run.at is None else F.lit(run.at).cast("timestamp")
+    errors, counts = written(companies.failed_lookup_errors(listed, responses).select(
+        job_id.cast("long").alias("job_id"), "ticker", "pipeline_step", "task_name", "error_type",
+        "error_msg", at.alias("occurred_at")), "errors", n=F.count("*"))
+    if counts["n"]:
+        run.log_errors(errors)
+
+
+def first_load(store: Store, at: dt.datetime | None = None) -> None:
+    """Build all stored tables from the landing tables alone, as the scheduled jobs would have.
+
+    The five stored tables start empty, whatever they held. All company and stock runs then apply
+    in the order of their run ids, the company run first if both share one. Each has its own job
+    row, and a stock run loads the companies that were active at its time. The history of the
+    companies is worked out for all their runs at once, and so are the batches of the stock runs.
+    """
+    with store.transaction():
+        for name in ("company", "daily_stock_price", "daily_stock_indicator", "etl_job_history",
+                     "etl_error_log"):
+            store.clear(name)
+    pages, responses = store.read("constituent_pages"), store.read("profile_responses")
+    landed, requests = store.read("landed_bars"), store.read("bar_requests")
+
+    def run_ids(table: DataFrame) -> list[int]:
+        return [r[0] for r in table.select("run_id").distinct().collect() if r[0] is not None]
+    order = sorted([(run, 0) for run in run_ids(pages)] + [(run, 1) for run in run_ids(landed)])
+    company_jobs, stock_jobs = ({run: job for job, (run, kind) in enumerate(order, 1) if kind == k}
+                                for k in (0, 1))
+
+    periods = store.spark.createDataFrame(
+        [], "ticker string, from_run_id bigint, to_run_id bigint")
+    if company_jobs:
+        with audited(store, "company_etl", at, list(company_jobs.values())) as job:
+            job.at_step("extract", "list_members")
+            listed, _ = written(companies.listed_symbols(pages), "listed")
+            job.at_step("load", "update_companies")
+            history, _ = written(companies.company_history(
+                pages.select("run_id", "fetched_at"), listed, responses), "history")
+            with store.transaction():
+                store.write(history.where("valid_to is null").select(*schemas.COMPANY_COLUMNS), "company")
+                _log_failed_lookups(job, listed, responses, company_jobs)
+                counts = companies.run_counts(pages, listed, responses).collect()
+                job.finish({company_jobs[r.run_id]: tuple(r)[1:4] for r in counts})
+        periods, _ = written(companies.active_during(history), "periods")
+    if stock_jobs:
+        during = (F.col("run_id") >= F.col("from_run_id")) & (
+            F.col("to_run_id").isNull() | (F.col("run_id") < F.col("to_run_id")))
+        members = periods.withColumnRenamed("ticker", "_ticker")
+        active = landed.join(members, (F.col("ticker") == F.col("_ticker")) & during, "left_semi")
+        changes = periods.select(F.explode(F.array(
+            F.struct(F.col("from_run_id").alias("run"), F.lit(1).alias("n")),
+            F.struct(F.col("to_run_id").alias("run"), F.lit(-1).alias("n")))).alias("c")
+        ).groupBy("c.run").agg(F.sum("c.n")).where("run is not null").collect()
+        runs = sorted(stock_jobs)
+        refresh_prices_of_runs(
+            store, active, requests, runs, at, [stock_jobs[run] for run in runs],
+            {run: sum(n for since, n in changes if since <= run) for run in runs})
+
+
 def compact_landed_bars(store: Store, landed: DataFrame, name: str = "landed_bar_archive"
                         ) -> DataFrame:
     """Write the newest complete landing per (ticker, day) as a year-partitioned archive.
@@ -266,11 +369,12 @@ def compact_landed_bars(store: Store, landed: DataFrame, name: str = "landed_bar
     Landings are added to what the archive holds, and the newest one of a bar wins. Only the
     years that receive rows are rewritten; rerunning over the same landings changes nothing.
     """
-    bars = dedupe_landed_bars(landed).checkpoint(eager=True)
+    bars, _ = written(dedupe_landed_bars(landed), "bars")
+    years = years_of(bars)
     if store.exists(name):
-        archived = store.read(name, _years(bars)).select(bars.columns)
+        archived = store.read(name, years).select(bars.columns)
         bars = newest_bars(archived.unionByName(bars))
-    store.replace_years(bars, name)
+    store.replace_years(bars, name, years)
     return store.read(name)
 
 
@@ -288,13 +392,13 @@ def rebuild_from_landing(store: Store, landed: DataFrame, run_at=None) -> None:
     No restart date limits the landed rows and no validation gate applies.
     """
     run_time = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
-    series = overlay_landings(store.read("daily_stock_price"), landed, run_at
-                              ).checkpoint(eager=True)
+    series, _ = written(overlay_landings(store.read("daily_stock_price"), landed, run_at), "series")
     stored_at = (store.read("daily_stock_indicator").groupBy(*schemas.KEY)
                  .agg(F.max("created_at").alias("_kept_at")))
     rows = (with_indicators(series).select(*schemas.INDICATOR_COLUMNS)
             .join(stored_at, schemas.KEY, "left")
             .select(*schemas.INDICATOR_COLUMNS,
                     F.coalesce("_kept_at", run_time).alias("created_at")))
-    store.write(rows, "daily_stock_indicator")
-    store.write(series, "daily_stock_price")
+    with store.transaction():
+        store.write(rows, "daily_stock_indicator")
+        store.write(series, "daily_stock_price")

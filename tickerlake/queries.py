@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import audit, bars, companies, incremental, indicators, merge
 from tickerlake.operators import quality, reports, series_reports
+from tickerlake.session import written
 from tickerlake.sources.landing import standardize_bars as _standardize
 from tickerlake.sources.pages import extract_constituents as _extract
 from tickerlake.sources.tables import Tables
@@ -165,6 +166,15 @@ def company_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_run_summary(t.constituent_pages, t.profile_responses)
 
 
+def company_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each company; the pages are parsed once and their symbols written down."""
+    t = _t(spark, root)
+    pages = t.constituent_pages
+    listed, _ = written(companies.listed_symbols(pages), "listed")
+    return companies.company_history(pages.select("run_id", "fetched_at"), listed,
+                                     t.profile_responses)
+
+
 def membership_changes(spark: SparkSession, root: str) -> DataFrame:
     return companies.membership_changes(_t(spark, root).constituent_pages)
 

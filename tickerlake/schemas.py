@@ -130,3 +130,13 @@ TABLES: dict[str, T.StructType] = {
 
 # Tables stored partitioned by the year of trade_date, so merges rewrite only touched years.
 YEAR_PARTITIONED = {"daily_stock_price", "daily_stock_indicator", "landed_bar_archive"}
+
+# Key of each stored table; newer rows replace those of the same key.
+KEYS = {"daily_stock_price": KEY, "daily_stock_indicator": KEY, "company": ["ticker"],
+        "etl_job_history": ["job_id"], "etl_error_log": ["error_id"], "stream_runs": ["run_id"]}
+
+# Tables that other systems add files to.
+LANDING_TABLES = {"landed_bars", "bar_requests", "constituent_pages", "profile_responses"}
+
+# State that is derived from a table and no longer holds once the table changes.
+DERIVED = {"daily_stock_price": ["price_tail"]}

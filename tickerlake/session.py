@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,3 +57,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark can reach."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(conf).exists(place)
+
+
+def written(df: DataFrame, name: str, **counts: Column) -> tuple[DataFrame, dict]:
+    """Write ``df`` to the shared work folder; give it back as read from there, with ``counts``.
+
+    The counts are aggregates over its rows, taken while they are written. They may not be
+    distinct counts. A count over no rows can be missing, and reads as None.
+    """
+    path, seen = work_dir(df.sparkSession, name), Observation()
+    observed = df.observe(seen, *(c.alias(k) for k, c in counts.items())) if counts else df
+    observed.write.parquet(path)
+    found = seen.get if counts else {}
+    return (df.sparkSession.read.schema(df.schema).parquet(path),
+            {name: found.get(name) for name in counts})
