@@ -36,6 +36,14 @@ def test_weak_parts_need_a_complement_in_scope():
     assert kinds(f"https://db.invalid/x {KEY}") == ["key", "endpoint"]
 
 
+def test_a_labelled_secret_is_a_complement_and_covers_what_it_holds():
+    def linked(text):
+        return [text[a:b] for a, b, _ in sl.linked_spans(text, sl.base_spans(text))]
+    assert linked("https://db.invalid/x password=hunter2222") == ["https://db.invalid/x"]
+    inside = f"token={'/'.join([HEX] * 5)}/{KEY} {ACCESS}"
+    assert linked(inside) == [] and linked(f"{inside} {KEY}") == [KEY]
+
+
 def test_a_key_after_an_equals_sign_is_found_beside_its_identifier():
     text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY}\n"
     base = sl.base_spans(text)

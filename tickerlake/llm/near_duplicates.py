@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.llm.components import connected_components
+from tickerlake.llm.components import connected_components, kept
 from tickerlake.llm.words import TextSlice, mix, text_slices, windows
 from tickerlake.session import checkpoint_root
 
@@ -32,6 +32,8 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_REGISTERS = 5
 CLASSES_MET = 4
+#: Texts are worked on in slices of this size, which bounds what a task holds besides them.
+SLICE_BYTES = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -89,7 +91,7 @@ def signatures(owner: np.ndarray, items: np.ndarray, weights: np.ndarray, n: int
 def band_hashes(column: pa.Array) -> pa.Array:
     """One hash for each band of every text's signature; texts without words have none."""
     rows = []
-    for part in text_slices(column):
+    for part in text_slices(column, SLICE_BYTES):
         owner, items, weights = shingles(part)
         found = signatures(owner, items, weights, len(part), BANDS * BAND_REGISTERS)
         points = mix(found.view(np.uint64)).reshape(len(part), BANDS, BAND_REGISTERS)
@@ -104,7 +106,7 @@ def band_hashes(column: pa.Array) -> pa.Array:
 def shingle_sets(column: pa.Array) -> pa.Array:
     """Every text's multiset as sorted 32-bit hashes of (shingle, how often it came before)."""
     sets = []
-    for part in text_slices(column):
+    for part in text_slices(column, SLICE_BYTES):
         owner, items, weights = shingles(part)
         first = np.repeat(np.cumsum(weights) - weights, weights)
         nth = np.arange(len(first), dtype=np.uint64) - first.astype(np.uint64)
@@ -200,18 +202,18 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     docs = docs.where(F.col("text").isNotNull()).select(
         F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc_id"), "text",
         text_key(F.col("text")).alias("text_key"))
-    nodes = (docs.select("doc_id", "text_key",
-                         F.arrow_udf(band_hashes, "array<bigint>")("text").alias("bands"))
-             .groupBy("text_key").agg(F.min("doc_id").alias("first_id"),
-                                      F.any_value("bands").alias("bands"))
-             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    nodes = kept(docs.select("doc_id", "text_key",
+                             F.arrow_udf(band_hashes, "array<bigint>")("text").alias("bands"))
+                 .groupBy("text_key").agg(F.min("doc_id").alias("first_id"),
+                                          F.any_value("bands").alias("bands"))
+                 .withColumn("node", F.monotonically_increasing_id()))
 
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     popular = F.shiftleft(F.sum("n"), 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20))
-    members = (buckets.join(sizes, "bucket").groupBy("node")
-               .agg(popular.alias("popularity"), F.collect_list("bucket").alias("buckets"))
-               .select("node", "popularity", F.explode("buckets").alias("bucket")).checkpoint())
+    members = kept(buckets.join(sizes, "bucket").groupBy("node")
+                   .agg(popular.alias("popularity"), F.collect_list("bucket").alias("buckets"))
+                   .select("node", "popularity", F.explode("buckets").alias("bucket")))
     shared = nodes.join(members.select("node").distinct(), "node").select(
         "node", "text_key", F.col("first_id").alias("doc_id"))
     sets = (docs.join(shared, ["text_key", "doc_id"]).dropDuplicates(["text_key", "doc_id"])
@@ -220,18 +222,18 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     def with_roots(roots: DataFrame) -> DataFrame:
         return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    compared = _proposals(members.withColumn("root", F.col("node")), 1).checkpoint()
-    links = _similar(compared, sets, similarity).checkpoint()
-    pairs = _proposals(with_roots(connected_components(links)), CLASSES_MET).join(
-        compared, ["a", "b"], "left_anti").checkpoint()
+    compared = kept(_proposals(members.withColumn("root", F.col("node")), 1))
+    links = kept(_similar(compared, sets, similarity))
+    pairs = kept(_proposals(with_roots(connected_components(links)), CLASSES_MET).join(
+        compared, ["a", "b"], "left_anti"))
     compared = compared.union(pairs)
-    links = links.union(_similar(pairs, sets, similarity).checkpoint())
+    links = links.union(kept(_similar(pairs, sets, similarity)))
     roots = connected_components(links)
     rooted = with_roots(roots)
 
-    counted = _with_room_for_overlap(rooted, sets, similarity).checkpoint()
-    rest = _across_classes(counted, similarity).join(compared, ["a", "b"], "left_anti").checkpoint()
-    found = _similar(rest, sets, similarity).checkpoint()
+    counted = kept(_with_room_for_overlap(rooted, sets, similarity))
+    rest = kept(_across_classes(counted, similarity).join(compared, ["a", "b"], "left_anti"))
+    found = kept(_similar(rest, sets, similarity))
     if not found.isEmpty():
         roots = connected_components(links.union(found))
 

@@ -2,9 +2,9 @@
 
 Three patterns are always reported. Two weaker kinds say little alone: a 40-character key
 without any label, and the address of a service. They are reported only where complementary
-parts of one credential lie in the same scope: the key beside an access identifier or a
-service address, the address beside an identifier or a key. A scope reaches a fixed number
-of characters to both sides of a part.
+parts of one credential lie in the same scope: the key beside an access identifier, a service
+address or a labelled secret, the address beside an identifier, a key or a labelled secret. A
+scope reaches a fixed number of characters to both sides of a part.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,7 +30,7 @@ _BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}
 _ENDPOINT = re.compile(r"\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://"
                        r"[^\s\"'<>]+")
 #: What must stand in scope for a weak part to be reported.
-_COMPLEMENTS = {"key": ("access", "endpoint"), "endpoint": ("access", "key")}
+_COMPLEMENTS = {"key": ("access", "endpoint", "assign"), "endpoint": ("access", "key", "assign")}
 
 RESULT = ("n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, "
           "found array<struct<kind:string,start:int,end:int>>")
@@ -49,6 +50,7 @@ def base_spans(text: str) -> list[Span]:
 def linked_spans(text: str, base: list[Span], scope: int = SCOPE_CHARS) -> list[Span]:
     """Weak parts that complementary parts stand near to, outside the spans already found."""
     parts = {"access": [s for s in base if s[2] == "access"],
+             "assign": [s for s in base if s[2] == "assign"],
              "key": [(m.start(), m.end(), "key") for m in _BARE_KEY.finditer(text)],
              "endpoint": [(m.start(), m.end(), "endpoint") for m in _ENDPOINT.finditer(text)]
              if "://" in text else []}
@@ -58,14 +60,13 @@ def linked_spans(text: str, base: list[Span], scope: int = SCOPE_CHARS) -> list[
         i = bisect_left(starts[kind], part[1] + scope)
         return i > 0 and parts[kind][i - 1][1] > part[0] - scope
 
-    base_starts = [s[0] for s in base]
+    base_starts, furthest = [s[0] for s in base], list(accumulate((s[1] for s in base), max))
     linked = []
     for kind, needed in _COMPLEMENTS.items():
         for part in parts[kind]:
-            near = base[max(0, bisect_left(base_starts, part[0]) - 3):
-                        bisect_left(base_starts, part[1])]
-            if any(s[0] < part[1] and part[0] < s[1] for s in near):
-                continue
+            before = bisect_left(base_starts, part[1])
+            if before and furthest[before - 1] > part[0]:
+                continue  # a plain span overlaps it
             if any(in_scope(part, other) for other in needed):
                 linked.append(part)
     return linked
