@@ -10,10 +10,9 @@ Equal texts are one node from the start. In each bucket of a band, nodes are com
 bucket's most popular node, the one that meets most others in all its buckets; of a text and
 its altered copies, that is the text itself. Then every node meets the most popular members of
 up to four other classes in each of its buckets. So a group of n copies costs a multiple of n
-comparisons, not of its pairs. Last, all texts that
-share a bucket but are still in different classes are compared, unless the shingles that they
-have in common with any text are too few for enough overlap. So no link between two texts with
-a bucket in common is lost.
+comparisons, not of its pairs. Last, texts of different classes that met in a bucket are compared
+if they share one of their rarest shingles, as all that overlap enough do. So no link between two
+texts with a bucket in common is lost.
 """
 
 from __future__ import annotations
@@ -155,23 +154,29 @@ def _proposals(rooted: DataFrame, classes: int) -> DataFrame:
         F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
 
 
-def _with_room_for_overlap(rooted: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Members of buckets that hold several classes, with ``size`` and ``shared``.
+def _by_rare_shingles(rooted: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Texts from buckets that hold several classes, dealt anew by their rarest shingles.
 
-    ``shared`` counts a text's shingles that another of these texts has too. It bounds every
-    overlap, so texts that share too few are left out. Hash collisions only raise the count.
+    If two texts overlap enough, few shingles of either are missing from the other. So with all
+    shingles ordered by how many texts have them, the two share one of the first few of each:
+    as many as may be missing, and one more. Shingles that only one text has come first and lead
+    nowhere, so texts that differ in more than that are never compared, however many share a
+    long passage. ``shared`` counts a text's shingles that others have too; hash collisions only
+    raise it.
     """
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    rooted = rooted.join(mixed.where("low <> high").select("bucket"), "bucket")
-    sets = sets.join(rooted.select("node").distinct(), "node")
-    own = (sets.select("node", F.explode(F.arrow_udf(set_members, "array<int>")("shingles")).alias("shingle"))
-           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-           .where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
-    size = (F.octet_length("shingles") / 4).cast("long")
-    counts = (sets.select("node", size.alias("size")).join(own, "node", "left")
-              .withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
-              .where(F.col("shared") / F.col("size") >= similarity))
-    return rooted.join(counts.select("node", "size", "shared"), "node")
+    texts = rooted.join(mixed.where("low <> high").select("bucket"), "bucket").select(
+        "node", "root").distinct()
+    units = sets.join(texts, "node").select(
+        "node", "root", (F.octet_length("shingles") / 4).cast("long").alias("size"),
+        F.explode(F.arrow_udf(set_members, "array<int>")("shingles")).alias("bucket"))
+    common = kept(units.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    own = Window.partitionBy("node")
+    found = units.join(common, "bucket").withColumns({
+        "place": F.row_number().over(own.orderBy("n", "bucket")), "shared": F.count("*").over(own)})
+    needed = F.ceil(F.col("size") * similarity - 1e-6)
+    return found.where(F.col("place") <= F.col("shared") - needed + 1).select(
+        "bucket", "root", "node", "size", "shared")
 
 
 def _across_classes(counted: DataFrame, similarity: float) -> DataFrame:
@@ -231,7 +236,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     roots = connected_components(links)
     rooted = with_roots(roots)
 
-    counted = kept(_with_room_for_overlap(rooted, sets, similarity))
+    counted = kept(_by_rare_shingles(rooted, sets, similarity))
     rest = kept(_across_classes(counted, similarity).join(compared, ["a", "b"], "left_anti"))
     found = kept(_similar(rest, sets, similarity))
     if not found.isEmpty():
