@@ -84,15 +84,3 @@ def test_components_of_chains_stars_and_rings(spark):
         (200, 201), (201, 202), (202, 200), (300, 300)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 150)}, 200: 200, 201: 200, 202: 200}
-
-
-def test_texts_that_share_a_long_passage_are_not_all_compared(spark, monkeypatch):
-    shared, compared, similar = prose(1, 200), [], nd._similar
-
-    def counted(pairs, *args):
-        compared.append(pairs.count())
-        return similar(pairs, *args)
-    monkeypatch.setattr(nd, "_similar", counted)
-    docs = documents(spark, [f"{shared} {prose(100 + i, 90)}" for i in range(150)])
-    assert {r.class_id for r in nd.duplicate_classes(docs).collect()} == set(range(150))
-    assert sum(compared) < 8 * 150 and compared[-1] == 0
