@@ -1,96 +1,79 @@
-"""Cleaning landed bars: completeness, the OHLC flag, day and volume parsing."""
+"""Landed bars become typed price rows; made-up bars of one listing, each odd in one way."""
 
 import datetime as dt
-import math
+from math import inf, nan
 
-from pyspark.sql import types as T
+import pytest
 
 from tickerlake import schemas
 from tickerlake.operators import bars
 
-NAN = math.nan
-STAMP = dt.datetime(2026, 8, 14, 21, 0)
+LANDED_AT = dt.datetime(2026, 11, 3, 22, 15)
+GOOD = {"ticker": "QOPL", "bar_date": "2026-11-03", "open_px": 7.5, "high_px": 8.25, "low_px": 7.25,
+        "close_px": 8.0, "adj_close_px": 7.9, "volume": 640.0}
 
 
-def landed(spark, rows):
-    """Landed bars from (ticker, bar_date, open, high, low, close, adj, volume) tuples."""
-    full = [(i + 1, 7, *r, STAMP + dt.timedelta(seconds=i)) for i, r in enumerate(rows)]
-    return spark.createDataFrame(full, schemas.LANDED_BARS)
+def landed(spark, *changes):
+    """One landed bar for each dict of changes to the good one; requests count from 1."""
+    rows = [{"request_id": i, "run_id": 3, "landed_at": LANDED_AT, **GOOD, **change}
+            for i, change in enumerate(changes, 1)]
+    return spark.createDataFrame([tuple(r[c] for c in schemas.LANDED_BARS.names) for r in rows],
+                                 schemas.LANDED_BARS)
 
 
-TWO_DAYS = [
-    ("TEST", "2026-08-12", 41.5, 43.0, 40.25, 42.75, 42.75, 5200.0),
-    ("TEST", "2026-08-13", 42.5, 44.0, 41.0, 43.5, 43.5, 6100.0),
-]
+def test_a_good_bar_keeps_its_values_under_the_stored_names(spark):
+    row, = bars.clean_bars(landed(spark, {})).collect()
+    assert row.asDict() == {
+        "ticker": "QOPL", "trade_date": dt.date(2026, 11, 3), "open_price": 7.5, "high_price": 8.25,
+        "low_price": 7.25, "close_price": 8.0, "adj_close_price": 7.9, "volume": 640, "ohlc_valid": True}
 
 
-def test_valid_bar_is_flagged_valid(spark):
-    out = bars.clean_bars(landed(spark, TWO_DAYS)).orderBy("trade_date").collect()
-    assert out[0].ohlc_valid is True
+@pytest.mark.parametrize("field", bars.REQUIRED_FIELDS)
+def test_a_bar_without_a_field_is_set_aside_with_its_name(spark, field):
+    gaps = [{field: None}] + ([{field: nan}] if field.endswith("_px") or field == "volume" else [])
+    table = landed(spark, {}, *gaps)
+    assert bars.clean_bars(table).count() == 1
+    assert [r.missing for r in bars.incomplete_bars(table).collect()] == [field] * len(gaps)
 
 
-def test_empty_input_gives_the_nine_columns(spark):
-    out = bars.clean_bars(spark.createDataFrame([], schemas.LANDED_BARS))
-    assert out.columns == schemas.PRICE_COLUMNS
-    assert out.count() == 0
+def test_several_missing_fields_are_named_in_order(spark):
+    row, = bars.incomplete_bars(landed(spark, {"volume": nan, "ticker": None, "low_px": nan})).collect()
+    assert row.missing == "ticker,low_px,volume" and row.date_text == "2026-11-03"
 
 
-def test_missing_volume_drops_the_row(spark):
-    rows = [TWO_DAYS[0][:7] + (NAN,), TWO_DAYS[1]]
-    out = bars.clean_bars(landed(spark, rows)).collect()
-    assert [r.trade_date for r in out] == [dt.date(2026, 8, 13)]
+@pytest.mark.parametrize("change, valid", [
+    ({"open_px": 8.25, "close_px": 7.25}, True), ({"open_px": 8.26}, False), ({"open_px": 7.24}, False),
+    ({"close_px": 8.26}, False), ({"close_px": 7.24}, False), ({"high_px": 7.0, "low_px": 9.0}, False),
+    (dict.fromkeys(("open_px", "high_px", "low_px", "close_px"), 0.0), True), ({"high_px": inf}, True)])
+def test_the_flag_tells_whether_open_and_close_lie_in_range(spark, change, valid):
+    row, = bars.clean_bars(landed(spark, change)).collect()
+    assert row.ohlc_valid is valid
+    assert (row.open_price, row.close_price) == tuple({**GOOD, **change}[c] for c in ("open_px", "close_px"))
 
 
-def test_open_below_low_is_flagged_and_kept(spark):
-    rows = [("TEST", "2026-08-12", 39.0, 43.0, 40.25, 42.75, 42.75, 5200.0), TWO_DAYS[1]]
-    first = bars.clean_bars(landed(spark, rows)).orderBy("trade_date").first()
-    assert first.ohlc_valid is False and first.open_price == 39.0
+def test_days_ignore_offsets_and_volumes_lose_their_fraction(spark):
+    table = landed(spark, {"bar_date": "2026-11-04 00:00:00-05:00", "volume": 12.97},
+                   {"bar_date": "2026-07-06 00:00:00-04:00", "volume": 0.4})
+    found = {(r.trade_date, r.volume) for r in bars.clean_bars(table).collect()}
+    assert found == {(dt.date(2026, 11, 4), 12), (dt.date(2026, 7, 6), 0)}
 
 
-def test_close_above_high_is_flagged_and_kept(spark):
-    rows = [("TEST", "2026-08-12", 41.5, 43.0, 40.25, 47.5, 42.75, 5200.0), TWO_DAYS[1]]
-    first = bars.clean_bars(landed(spark, rows)).orderBy("trade_date").first()
-    assert first.ohlc_valid is False and first.close_price == 47.5
+def test_repeats_stay_until_the_newest_whole_landing_is_picked(spark):
+    later = LANDED_AT + dt.timedelta(hours=1)
+    table = landed(spark, {"adj_close_px": 1.0, "landed_at": later}, {"adj_close_px": 2.0, "landed_at": later},
+                   {"adj_close_px": 3.0}, {"adj_close_px": nan, "landed_at": later + dt.timedelta(days=1)})
+    assert bars.clean_bars(table).count() == 3
+    row, = bars.dedupe_landed_bars(table).collect()
+    assert (row.adj_close_price, row.request_id) == (2.0, 2)
 
 
-def test_day_is_a_date_and_volume_a_long(spark):
-    out = bars.clean_bars(landed(spark, TWO_DAYS))
-    types = {f.name: f.dataType for f in out.schema.fields}
-    assert types["trade_date"] == T.DateType() and types["volume"] == T.LongType()
+def test_counts_of_a_run(spark):
+    table = landed(spark, {}, {"volume": 0.9}, {"close_px": 99.0}, {"open_px": None, "volume": 0.0})
+    row, = bars.quality_counts(table).collect()
+    assert (row.run_id, row.n_rows, row.n_incomplete, row.n_kept, row.n_invalid, row.n_zero_volume
+            ) == (3, 4, 1, 3, 1, 1)
 
 
-def test_offset_suffix_keeps_the_calendar_day_and_volume_truncates(spark):
-    rows = [("TEST", "2026-08-12 00:00:00-04:00", 200.0, 205.0, 198.0, 203.0, 203.0, 1000.9)]
-    r = bars.clean_bars(landed(spark, rows)).first()
-    assert r.trade_date == dt.date(2026, 8, 12) and r.volume == 1000
-
-
-def test_equal_prices_are_valid_and_high_below_low_is_not(spark):
-    rows = [("A", "2026-08-12", 5.0, 5.0, 5.0, 5.0, 5.0, 1.0),
-            ("B", "2026-08-12", 200.0, 198.0, 205.0, 200.0, 200.0, 1.0)]
-    flags = {r.ticker: r.ohlc_valid for r in bars.clean_bars(landed(spark, rows)).collect()}
-    assert flags == {"A": True, "B": False}
-
-
-def test_incomplete_bars_name_the_missing_fields_in_order(spark):
-    rows = [("TEST", "2026-08-12", NAN, 205.0, 198.0, 203.0, 203.0, None),
-            ("TEST", "2026-08-13", 42.5, 44.0, 41.0, 43.5, 43.5, 6100.0)]
-    df = landed(spark, rows)
-    out = bars.incomplete_bars(df).collect()
-    assert [r.missing for r in out] == ["open_px,volume"]
-    assert bars.clean_bars(df).count() + len(out) == df.count()
-
-
-def test_dedupe_prefers_the_newest_complete_landing(spark):
-    rows = [("TEST", "2026-08-12", 41.5, 43.0, 40.25, 42.75, 42.75, 5200.0),
-            ("TEST", "2026-08-12", 200.0, 205.0, 198.0, 203.0, 190.0, 1500.0),
-            ("TEST", "2026-08-12", 200.0, 205.0, 198.0, 203.0, 180.0, NAN)]
-    out = bars.dedupe_landed_bars(landed(spark, rows)).collect()
-    assert len(out) == 1 and out[0].adj_close_price == 190.0 and out[0].request_id == 2
-
-
-def test_quality_counts_per_run(spark):
-    rows = [TWO_DAYS[0], ("TEST", "2026-08-13", 38.0, 44.0, 41.0, 43.5, 43.5, 0.0),
-            ("TEST", "2026-08-14", NAN, 1.0, 1.0, 1.0, 1.0, 1.0)]
-    r = bars.quality_counts(landed(spark, rows)).first()
-    assert (r.n_rows, r.n_incomplete, r.n_kept, r.n_invalid, r.n_zero_volume) == (3, 1, 2, 1, 1)
+def test_nothing_landed(spark):
+    none = bars.clean_bars(landed(spark, {}).limit(0))
+    assert none.columns == schemas.PRICE_COLUMNS and none.count() == 0

@@ -31,3 +31,10 @@ def test_only_the_page_parser_runs_python(spark, data_dir):
                  "validate_price_batch", "rebuilt_indicators"):
         assert "Python" not in plan_text(getattr(queries, name)(spark, root)), name
     assert "MapInPandas" in plan_text(queries.extract_constituents(spark, root))
+
+
+def test_the_history_tail_is_limited_before_the_exchange(spark, data_dir):
+    for name in ("history_tail", "latest_indicator_snapshot", "refresh_start_dates"):
+        plan = plan_text(getattr(queries, name)(spark, str(data_dir / "sf0.01")))
+        # The plan is printed from the result down, so what runs before the exchange comes later.
+        assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning(ticker")[-1], name
