@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tickerlake.functions.numeric import (RETURN_SCALE, daily_return_of, from_units,
                                           rounded_mean_units, to_units)
 from tickerlake.functions.text import trade_date_of
-from tickerlake.operators.bars import complete
+from tickerlake.operators.bars import clean_bars, complete
 from tickerlake.operators.indicators import backfill_indicators, stored_series
 from tickerlake.operators.reports import rebuild_indicators
-from tickerlake.schemas import RETURN
+from tickerlake.schemas import PRICE_VALUE_COLUMNS, RETURN
 
 VOLATILITY_WINDOWS = (20, 60)
 BENCHMARK_TICKER = "ZQIDX"
@@ -121,3 +121,21 @@ def price_gaps(prices: DataFrame, landed: DataFrame) -> DataFrame:
                         (F.col("number") - F.lag("number").over(series) - 1).cast("long").alias("n_missing"),
                         (F.col("dropped") - F.lag("dropped").over(series)).alias("n_incomplete"))
             .where("n_missing > 0"))
+
+
+def price_versions(landed: DataFrame) -> DataFrame:
+    """Every version of each daily bar, with the time from which it was known and its end.
+
+    A bar counts from when it landed, whatever its run. Landings that repeat the same prices and
+    volume are one version; values that come back after a change start a new one. ``valid_to`` is
+    NULL on the newest version. The window holds the landings of one bar, so a ticker that every
+    run fetches in full spreads over its days.
+    """
+    values = [*PRICE_VALUE_COLUMNS, "volume", "ohlc_valid"]
+    landings = clean_bars(landed, keep=("landed_at", "request_id")).groupBy(
+        "ticker", "trade_date", "landed_at").agg(F.max_by(F.struct(*values), "request_id").alias("v"))
+    bar = Window.partitionBy("ticker", "trade_date").orderBy("landed_at")
+    changed = landings.withColumn("before", F.lag("v").over(bar)).where(
+        ~F.col("v").eqNullSafe(F.col("before")))
+    return changed.select("ticker", "trade_date", F.col("landed_at").alias("valid_from"),
+                          F.lead("landed_at").over(bar).alias("valid_to"), "v.*")

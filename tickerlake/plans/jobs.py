@@ -28,6 +28,7 @@ from tickerlake.operators.bars import (LANDING, clean_bars, dedupe_landed_bars,
                                        incomplete_bars, newest_bars)
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.operators.reports import overlay_landings
+from tickerlake.operators.series_reports import price_versions
 from tickerlake.session import written
 from tickerlake.storage import Store, years_of
 
@@ -385,6 +386,12 @@ def quarantine_incomplete_bars(store: Store, landed: DataFrame,
     return store.read(name)
 
 
+def write_price_versions(store: Store, landed: DataFrame, name: str = "price_versions") -> DataFrame:
+    """Write every version of each landed bar, so that a report can be rerun as of any time."""
+    store.write(price_versions(landed), name)
+    return store.read(name)
+
+
 def rebuild_from_landing(store: Store, landed: DataFrame, run_at=None) -> None:
     """Forced backfill: overlay the newest landings on stored prices, recompute every
     indicator, replace the whole indicator table and write the overlaid price table.

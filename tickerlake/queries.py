@@ -324,3 +324,7 @@ def benchmark_betas(spark: SparkSession, root: str) -> DataFrame:
 def price_gaps(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return series_reports.price_gaps(t.daily_stock_price, t.landed_bars)
+
+
+def price_versions(spark: SparkSession, root: str) -> DataFrame:
+    return series_reports.price_versions(_t(spark, root).landed_bars)
