@@ -157,3 +157,18 @@ def test_a_first_load_equals_the_jobs_called_one_by_one(spark, data_dir, tmp_pat
         assert whole.read("etl_error_log").count() == single.read("etl_error_log").count()
     statuses = [r.job_status for r in whole.read("etl_job_history").collect()]
     assert statuses.count("failed") == 1 and "running" not in statuses
+
+
+def test_a_repair_equals_the_forced_backfill_and_writes_only_changes(spark, data_dir, tmp_path):
+    landed = load(spark, str(data_dir / "sf0.01"), "landed_bars")
+    middle = landed.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    stores = [seeded(spark, data_dir, tmp_path / name) for name in ("repaired", "rebuilt")]
+    for store in stores:
+        jobs.rebuild_from_landing(store, landed.where(F.col("run_id") <= middle), T1)
+    repaired, rebuilt = stores
+    jobs.repair_from_landing(repaired, landed, T2)
+    jobs.rebuild_from_landing(rebuilt, landed, T2)
+    for table in ("daily_stock_price", "daily_stock_indicator"):
+        assert rows(repaired.read(table)) == rows(rebuilt.read(table)), table
+        newest = repaired.layers(table)[-1][0]
+        assert 0 < spark.read.parquet(newest).count() < repaired.read(table).count() / 2

@@ -27,7 +27,7 @@ from tickerlake.operators import audit, companies, incremental, merge, quality
 from tickerlake.operators.bars import (LANDING, clean_bars, dedupe_landed_bars,
                                        incomplete_bars, newest_bars)
 from tickerlake.operators.indicators import with_indicators
-from tickerlake.operators.reports import overlay_landings
+from tickerlake.operators.reports import overlay_landings, restated_rows
 from tickerlake.operators.series_reports import price_versions
 from tickerlake.session import written
 from tickerlake.storage import Store, years_of
@@ -409,3 +409,19 @@ def rebuild_from_landing(store: Store, landed: DataFrame, run_at=None) -> None:
     with store.transaction():
         store.write(rows, "daily_stock_indicator")
         store.write(series, "daily_stock_price")
+
+
+def repair_from_landing(store: Store, landed: DataFrame, run_at=None) -> None:
+    """Bring restated prices in with the result of the forced backfill, at the cost of the changes.
+
+    The newest landings are laid over the stored prices. Only rows that differ are written, and
+    only indicators that a change reaches are computed anew: those of its day and of the ticker's
+    next 119 rows. The stored indicators must fit the stored prices.
+    """
+    prices = store.read("daily_stock_price")
+    series = overlay_landings(prices, landed, run_at)
+    rows, _ = written(restated_rows(series, prices), "restated")
+    indicators = with_indicators(rows).where("reached").select(*schemas.INDICATOR_COLUMNS)
+    with store.transaction():
+        merge_indicators_into(store, written(indicators, "indicators")[0], run_at)
+        store.merge(rows.where("changed").select(*schemas.DAILY_STOCK_PRICE.names), "daily_stock_price")
