@@ -11,9 +11,10 @@ bucket's most popular node, the one that meets most others in all its buckets; o
 its altered copies, that is the text itself. Then every node meets the most popular members of
 up to four other classes in each of its buckets. So a group of n copies costs a multiple of n
 comparisons, not of its pairs. Last, all texts that
-share a bucket but are still in different classes are compared, unless the shingles that they
-have in common with any text are too few for enough overlap. So no link between two texts with
-a bucket in common is lost.
+share a bucket but are still in different classes are compared, unless an exact bound on their
+overlap rules it out: from the shingles that they have in common with any text, and from short
+sketches, which differ in no more bits than the sets differ in members. So no link between two
+texts with a bucket in common is lost, and few sets are sent to be compared.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_REGISTERS = 5
 CLASSES_MET = 4
+SKETCH_WORDS = 16
 #: Texts are worked on in slices of this size, which bounds what a task holds besides them.
 SLICE_BYTES = 1 << 18
 
@@ -120,6 +122,19 @@ def set_members(sets: pa.Array) -> pa.Array:
     return pa.array([np.frombuffer(s.as_py(), "<i4") for s in sets], pa.list_(pa.int32()))
 
 
+def sketches(sets: pa.Array) -> pa.Array:
+    """For each set, whether each of its 64 * SKETCH_WORDS groups of members is odd in number.
+
+    A member that only one of two sets has changes one bit, so the sketches of two sets differ
+    in no more bits than the sets differ in members.
+    """
+    bits, rows = 64 * SKETCH_WORDS, []
+    for s in sets:
+        odd = np.bincount(np.frombuffer(s.as_py(), "<u4") % bits, minlength=bits) % 2
+        rows.append(np.packbits(odd.astype(bool)).view(np.int64))
+    return pa.array(rows, pa.list_(pa.int64()))
+
+
 def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
     """Shared over joint size of two columns of sets."""
     found = []
@@ -141,6 +156,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(F.arrow_udf(overlaps, "double")("left", "right") >= similarity).select("a", "b")
 
 
+def _most_overlap(left: str, right: str) -> Column:
+    """An upper bound of the overlap of two sets, from their ``size`` and ``sketch``."""
+    differing = sum((F.bit_count(F.col(f"{left}.sketch")[i].bitwiseXOR(F.col(f"{right}.sketch")[i]))
+                     for i in range(SKETCH_WORDS)), F.lit(0))
+    total = F.col(f"{left}.size") + F.col(f"{right}.size")
+    return (total - differing) / (total + differing)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) without those whose sketches rule out enough overlap."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct("size", "sketch").alias(f"of_{side}")), side)
+    return pairs.where(_most_overlap("of_a", "of_b") >= similarity).select("a", "b")
+
+
 def _proposals(rooted: DataFrame, classes: int) -> DataFrame:
     """Pairs (a, b) of every node with the most popular members of other classes in its buckets."""
     best = Window.partitionBy("bucket").orderBy(F.desc("popularity"), "node")
@@ -156,7 +186,7 @@ def _proposals(rooted: DataFrame, classes: int) -> DataFrame:
 
 
 def _with_room_for_overlap(rooted: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Members of buckets that hold several classes, with ``size`` and ``shared``.
+    """Members of buckets that hold several classes, with ``size``, ``sketch`` and ``shared``.
 
     ``shared`` counts a text's shingles that another of these texts has too. It bounds every
     overlap, so texts that share too few are left out. Hash collisions only raise the count.
@@ -167,29 +197,37 @@ def _with_room_for_overlap(rooted: DataFrame, sets: DataFrame, similarity: float
     own = (sets.select("node", F.explode(F.arrow_udf(set_members, "array<int>")("shingles")).alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
            .where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
-    size = (F.octet_length("shingles") / 4).cast("long")
-    counts = (sets.select("node", size.alias("size")).join(own, "node", "left")
+    counts = (sets.select("node", "size", "sketch").join(own, "node", "left")
               .withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
               .where(F.col("shared") / F.col("size") >= similarity))
-    return rooted.join(counts.select("node", "size", "shared"), "node")
+    return rooted.join(counts.select("node", "size", "sketch", "shared"), "node")
 
 
 def _across_classes(counted: DataFrame, similarity: float) -> DataFrame:
     """All pairs (a, b) from different classes of a bucket that can overlap enough.
 
-    Classes are paired before their members, so pairs within a class never arise.
+    Classes are paired before their members, the smaller one first, so pairs within a class
+    never arise. Where both have one member in the bucket, these are compared at once.
     """
-    classes = counted.select("bucket", "root").distinct()
-    met = classes.withColumnRenamed("root", "left_root").join(
-        classes.withColumnRenamed("root", "right_root"), "bucket").where("left_root < right_root")
-    for side in ("left", "right"):
-        met = met.join(counted.select("bucket", F.col("root").alias(f"{side}_root"), F.struct(
-            "node", "size", "shared").alias(side)), ["bucket", f"{side}_root"])
-    common = F.least("left.shared", "right.shared")
-    most = common / (F.col("left.size") + F.col("right.size") - common)
-    return met.where(most >= similarity).select(
-        F.greatest("left.node", "right.node").alias("a"),
-        F.least("left.node", "right.node").alias("b")).distinct()
+    def possible(left: str, right: str) -> Column:
+        common = F.least(f"{left}.shared", f"{right}.shared")
+        most = common / (F.col(f"{left}.size") + F.col(f"{right}.size") - common)
+        return (most >= similarity) & (_most_overlap(left, right) >= similarity)
+
+    member = F.struct("node", "size", "sketch", "shared")
+    classes = counted.groupBy("bucket", "root").agg(
+        F.struct(F.count("*").alias("n"), "root").alias("class"), F.any_value(member).alias("member"))
+    small, large = (classes.select("bucket", F.col("class").alias(side), F.col("member").alias(f"{side}_one"))
+                    for side in ("small", "large"))
+    met = small.join(large, "bucket").where("small < large").where(
+        (F.col("large.n") > 1) | possible("small_one", "large_one"))
+    met = met.select("bucket", F.col("small.root").alias("small_root"), F.col("large.root").alias("large_root"))
+    for side in ("small", "large"):
+        met = met.join(counted.select("bucket", F.col("root").alias(f"{side}_root"), member.alias(side)),
+                       ["bucket", f"{side}_root"])
+    return met.where(possible("small", "large")).select(
+        F.greatest("small.node", "large.node").alias("a"),
+        F.least("small.node", "large.node").alias("b")).distinct()
 
 
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -217,7 +255,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     shared = nodes.join(members.select("node").distinct(), "node").select(
         "node", "text_key", F.col("first_id").alias("doc_id"))
     sets = (docs.join(shared, ["text_key", "doc_id"]).dropDuplicates(["text_key", "doc_id"])
-            .select("node", F.arrow_udf(shingle_sets, "binary")("text").alias("shingles")).checkpoint())
+            .select("node", F.arrow_udf(shingle_sets, "binary")("text").alias("shingles"))
+            .withColumns({"size": (F.octet_length("shingles") / 4).cast("long"),
+                          "sketch": F.arrow_udf(sketches, "array<bigint>")("shingles")}).checkpoint())
 
     def with_roots(roots: DataFrame) -> DataFrame:
         return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -227,7 +267,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     pairs = kept(_proposals(with_roots(connected_components(links)), CLASSES_MET).join(
         compared, ["a", "b"], "left_anti"))
     compared = compared.union(pairs)
-    links = links.union(kept(_similar(pairs, sets, similarity)))
+    links = links.union(kept(_similar(_possible(pairs, sets, similarity), sets, similarity)))
     roots = connected_components(links)
     rooted = with_roots(roots)
 
