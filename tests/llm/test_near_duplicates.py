@@ -91,11 +91,11 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_members():
     base = rng.integers(0, 2 ** 32, 400, dtype="<u4")
     sets = [np.unique(np.concatenate((base[k:], rng.integers(0, 2 ** 32, k, dtype="<u4"))))
             for k in (0, 1, 20, 90, 399)] + [np.empty(0, "<u4")]
-    found = [np.array(s, np.uint64) for s in nd.sketches(
+    found = [np.array(s, np.int64).view(np.uint64) for s in nd.sketches(
         pa.array([s.tobytes() for s in sets], pa.binary())).to_pylist()]
     for a, left in zip(sets, found):
         for b, right in zip(sets, found):
             bits = int(np.bitwise_count(left ^ right).sum())
             differing = len(np.setxor1d(a, b))
             assert bits <= differing and (differing - bits) % 2 == 0
-            assert bits > 0.7 * min(differing, 300)
+            assert bits >= 0.7 * min(differing, 300)
