@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import audit, companies, incremental, merge, quality
+from tickerlake.operators import audit, companies, incremental, merge, quality, repairs
 from tickerlake.operators.bars import (LANDING, clean_bars, dedupe_landed_bars,
                                        incomplete_bars, newest_bars)
 from tickerlake.operators.indicators import with_indicators
@@ -392,22 +392,26 @@ def write_price_versions(store: Store, landed: DataFrame, name: str = "price_ver
     return store.read(name)
 
 
+def _all_indicators(store: Store, series: DataFrame, run_at) -> DataFrame:
+    """Indicator rows for a whole price table; rows that are stored keep their creation time."""
+    run_time = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
+    stored_at = (store.read("daily_stock_indicator").groupBy(*schemas.KEY)
+                 .agg(F.max("created_at").alias("_kept_at")))
+    return (with_indicators(series).select(*schemas.INDICATOR_COLUMNS)
+            .join(stored_at, schemas.KEY, "left")
+            .select(*schemas.INDICATOR_COLUMNS,
+                    F.coalesce("_kept_at", run_time).alias("created_at")))
+
+
 def rebuild_from_landing(store: Store, landed: DataFrame, run_at=None) -> None:
     """Forced backfill: overlay the newest landings on stored prices, recompute every
     indicator, replace the whole indicator table and write the overlaid price table.
 
     No restart date limits the landed rows and no validation gate applies.
     """
-    run_time = F.current_timestamp() if run_at is None else F.lit(run_at).cast("timestamp")
     series, _ = written(overlay_landings(store.read("daily_stock_price"), landed, run_at), "series")
-    stored_at = (store.read("daily_stock_indicator").groupBy(*schemas.KEY)
-                 .agg(F.max("created_at").alias("_kept_at")))
-    rows = (with_indicators(series).select(*schemas.INDICATOR_COLUMNS)
-            .join(stored_at, schemas.KEY, "left")
-            .select(*schemas.INDICATOR_COLUMNS,
-                    F.coalesce("_kept_at", run_time).alias("created_at")))
     with store.transaction():
-        store.write(rows, "daily_stock_indicator")
+        store.write(_all_indicators(store, series, run_at), "daily_stock_indicator")
         store.write(series, "daily_stock_price")
 
 
@@ -425,3 +429,19 @@ def repair_from_landing(store: Store, landed: DataFrame, run_at=None) -> None:
     with store.transaction():
         merge_indicators_into(store, written(indicators, "indicators")[0], run_at)
         store.merge(rows.where("changed").select(*schemas.DAILY_STOCK_PRICE.names), "daily_stock_price")
+
+
+def repair_stored_prices(store: Store, run_at=None, quarantine: str = "price_quarantine") -> None:
+    """Keep the sound stored prices, move all other rows to a quarantine table, and fit indicators.
+
+    The three tables change together. Quarantined rows have their ``reasons`` and are added to
+    those of earlier repairs; a repair of repaired prices changes nothing.
+    """
+    checked, _ = written(repairs.checked_prices(store.read("daily_stock_price"), store.read("company"))
+                         .withColumn("row_id", F.monotonically_increasing_id()), "checked")
+    kept, _ = written(repairs.sound_prices(checked), "sound")
+    prices = kept.drop("row_id")
+    with store.transaction():
+        store.append(repairs.set_aside(checked, kept), quarantine)
+        store.write(_all_indicators(store, prices, run_at), "daily_stock_indicator")
+        store.write(prices, "daily_stock_price")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import audit, bars, companies, incremental, indicators, merge
-from tickerlake.operators import quality, reports, series_reports
+from tickerlake.operators import quality, repairs, reports, series_reports
 from tickerlake.session import written
 from tickerlake.sources.landing import standardize_bars as _standardize
 from tickerlake.sources.pages import extract_constituents as _extract
@@ -301,6 +301,12 @@ def rebuilt_indicators(spark: SparkSession, root: str) -> DataFrame:
     return reports.rebuild_indicators(t.daily_stock_price, t.landed_bars)
 
 
+def repair_stored_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    checked = repairs.checked_prices(t.daily_stock_price, t.company)
+    return repairs.sound_prices(checked).select(*t.daily_stock_price.columns)
+
+
 # Reports over whole price histories.
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
