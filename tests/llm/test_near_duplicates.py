@@ -99,3 +99,13 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_members():
             differing = len(np.setxor1d(a, b))
             assert bits <= differing and (differing - bits) % 2 == 0
             assert bits >= 0.7 * min(differing, 300)
+
+
+def test_columns_of_any_name_pass_through(spark):
+    docs = spark.createDataFrame(
+        [(1, "one two three four five six", 7, "a", "x", "p"), (2, "one two three four five six", 8, "b", "y", "q"),
+         (3, None, 9, "c", "z", "r")], "doc_id bigint, text string, id int, key string, _key string, row string")
+    kept = nd.without_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [
+        (1, "one two three four five six", 7, "a", "x", "p"), (3, None, 9, "c", "z", "r")]

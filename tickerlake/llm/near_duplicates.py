@@ -302,8 +302,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 def without_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The first document of each class, and every document whose text is null."""
     first = text_classes(docs, similarity).select(
-        F.col("class_id").alias("_id"), F.col("class_key").alias("_key")).distinct()
-    keyed = docs.where(F.col("text").isNotNull()).withColumns({
-        "_id": F.coalesce("doc_id", F.lit(2 ** 63 - 1)), "_key": text_key(F.col("text"))})
-    kept = keyed.join(first, ["_id", "_key"]).dropDuplicates(["_id", "_key"]).drop("_id", "_key")
-    return kept.select(docs.columns).union(docs.where(F.col("text").isNull()))
+        F.col("class_id").alias("id"), F.col("class_key").alias("key")).distinct()
+    # The row stays packed, so that its columns may have any names.
+    keyed = docs.where(F.col("text").isNotNull()).select(
+        F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("id"),
+        text_key(F.col("text")).alias("key"))
+    firsts = keyed.join(first, ["id", "key"]).dropDuplicates(["id", "key"]).select("row.*")
+    return firsts.union(docs.where(F.col("text").isNull()))
