@@ -107,3 +107,32 @@ def test_a_stop_within_a_micro_batch_leaves_no_trace(spark, data_dir, tmp_path,
     assert not again.exists(LATE_BARS)
     for table in ("daily_stock_price", "daily_stock_indicator", "etl_job_history"):
         assert rows(again, table) == rows(whole, table)
+
+
+def test_rejected_runs_do_not_make_the_others_load_again(spark, data_dir, tmp_path, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    runs = sorted(r[0] for r in load(spark, root, "landed_bars").select("run_id").distinct()
+                  .collect())[:7]
+    stores = [seeded(spark, root, tmp_path / name, runs, runs[1]) for name in ("together", "single")]
+    # Made-up bars with high below low in two more runs. The older one counts in its run only
+    # because the rejected run before it left no days.
+    ticker = load(spark, root, "company").where("is_active").agg(F.min("ticker")).first()[0]
+    landed = stores[0].read("landed_bars").unionByName(spark.createDataFrame(
+        [(-8, run, ticker, day, 7.0, 6.0, 8.0, 7.0, 7.0, 50.0, AT)
+         for run, day in ((runs[3], "2026-12-30"), (runs[5], "2026-12-29"))], schemas.LANDED_BARS))
+
+    loads, merge = [], jobs.merge_prices_into
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "merge_prices_into", lambda *args: loads.append(1) or merge(*args))
+        apply_runs(stores[0], landed, AT)
+    assert len(loads) <= 2
+    for run in runs:
+        try:
+            jobs.refresh_prices(stores[1], landed.where(F.col("run_id") == run),
+                                stores[1].read("bar_requests").where(F.col("run_id") == run), AT)
+        except jobs.BatchRejected:
+            pass
+    for table in ("daily_stock_price", "daily_stock_indicator", "etl_job_history"):
+        assert rows(stores[0], table) == rows(stores[1], table)
+    failed = stores[0].read("etl_job_history").orderBy(F.desc("job_id")).limit(7).collect()[::-1]
+    assert [r.job_status == "failed" for r in failed] == [i in (1, 3, 5) for i in range(7)]

@@ -110,6 +110,41 @@ def newest_days(rows: DataFrame, *by: str, n: int = schemas.REFRESH_ROWS) -> Dat
             .groupBy(*by).agg(F.sort_array(F.collect_set("trade_date"), False).alias("days")))
 
 
+def loadable_bars(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH_ROWS,
+                  backfill_start=schemas.BACKFILL_START) -> DataFrame:
+    """The bars that a run could load if no other run came before it."""
+    return bars.join(refresh_start_dates(prices, n), "ticker", "left").where(
+        F.col("trade_date") >= F.coalesce("refresh_start_date", F.lit(backfill_start))
+    ).drop("refresh_start_date")
+
+
+def known_days(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH_ROWS) -> DataFrame:
+    """Each ticker's newest ``days`` in the stored prices (NULL ``run_id``) and in each run."""
+    stored = newest_days(prices, "ticker", n=n).withColumn("run_id", F.lit(None).cast("long"))
+    return stored.unionByName(newest_days(bars, "ticker", "run_id", n=n))
+
+
+def restart_dates(days: DataFrame, rejected: list[int] | None = None, n: int = schemas.REFRESH_ROWS
+                  ) -> DataFrame:
+    """Each ticker's ``start_date`` in each run, from what ``known_days`` gives.
+
+    It is the second-newest day among the stored prices and all earlier runs but the rejected
+    ones, or NULL for a ticker that the run backfills.
+    """
+    earlier = Window.partitionBy("ticker").orderBy("run_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    left = F.when(F.col("run_id").isNull() | ~F.col("run_id").isin(rejected or []), F.col("days"))
+    before = F.array_distinct(F.flatten(F.collect_list(left).over(earlier)))
+    return days.select("ticker", "run_id", F.get(F.sort_array(before, False), F.lit(n - 1))
+                       .alias("start_date"))
+
+
+def bars_from(bars: DataFrame, starts: DataFrame) -> DataFrame:
+    """The bars from their ticker's restart date in their run on, with that ``start_date``."""
+    return (bars.join(starts, ["ticker", "run_id"])
+            .where(F.col("start_date").isNull() | (F.col("trade_date") >= F.col("start_date"))))
+
+
 def bars_by_restart(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH_ROWS,
                     backfill_start=schemas.BACKFILL_START) -> DataFrame:
     """Clean bars of several runs, each from its ticker's restart date in that run on.
@@ -118,19 +153,8 @@ def bars_by_restart(bars: DataFrame, prices: DataFrame, n: int = schemas.REFRESH
     that an earlier run left out are older than that day, so they need not be told apart, and
     all runs are planned at once. ``start_date`` is NULL for a ticker that the run backfills.
     """
-    first = refresh_start_dates(prices, n)
-    bars = bars.join(first, "ticker", "left").where(
-        F.col("trade_date") >= F.coalesce("refresh_start_date", F.lit(backfill_start))
-    ).drop("refresh_start_date")
-    stored = newest_days(prices, "ticker", n=n).withColumn("run_id", F.lit(None).cast("long"))
-    landed = newest_days(bars, "ticker", "run_id", n=n)
-    earlier = Window.partitionBy("ticker").orderBy("run_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    days = F.array_distinct(F.flatten(F.collect_list("days").over(earlier)))
-    starts = stored.unionByName(landed).select(
-        "ticker", "run_id", F.get(F.sort_array(days, False), F.lit(n - 1)).alias("start_date"))
-    return (bars.join(starts, ["ticker", "run_id"])
-            .where(F.col("start_date").isNull() | (F.col("trade_date") >= F.col("start_date"))))
+    bars = loadable_bars(bars, prices, n, backfill_start)
+    return bars_from(bars, restart_dates(known_days(bars, prices, n), n=n))
 
 
 def indicators_by_run(bars: DataFrame, prices: DataFrame) -> DataFrame:

@@ -87,27 +87,28 @@ class JobRun:
         self.store.merge(audit.fail_job(self._rows(job_ids), *job_ids, at=self.at),
                          "etl_job_history")
 
-    def _log_failure(self, exc: BaseException, job_ids: list[int]) -> None:
+    def _log_failures(self, failures: dict[int, BaseException]) -> None:
         at = self.at or dt.datetime.now(dt.timezone.utc)
         self.log_errors(self.store.spark.createDataFrame(
             [(job_id, None, self.step, self.task, type(exc).__name__, str(exc) or
-              type(exc).__name__, at) for job_id in job_ids],
+              type(exc).__name__, at) for job_id, exc in failures.items()],
             "job_id long, ticker string, pipeline_step string, task_name string, "
             "error_type string, error_msg string, occurred_at timestamp"))
 
     def fail(self, exc: BaseException, job_ids: list[int] | None = None) -> None:
         """Record a failure as far as that can be done; ``exc`` matters more than its record."""
         job_ids = self.job_ids if job_ids is None else job_ids
-        for record in (self._mark_failed, lambda ids: self._log_failure(exc, ids)):
+        for record in (self._mark_failed,
+                       lambda ids: self._log_failures(dict.fromkeys(ids, exc))):
             try:
                 record(job_ids)
             except Exception:
                 pass
 
-    def reject(self, exc: BatchRejected, job_id: int) -> None:
-        """Record that a run was rejected, so that it counts as applied."""
-        self._mark_failed([job_id])
-        self._log_failure(exc, [job_id])
+    def reject(self, rejections: dict[int, BatchRejected]) -> None:
+        """Record which runs, given by job id, were rejected, so that they count as applied."""
+        self._mark_failed(list(rejections))
+        self._log_failures(rejections)
 
 
 @contextmanager
@@ -218,8 +219,9 @@ def refresh_prices_of_runs(store: Store, landed: DataFrame, requests: DataFrame,
     """Apply several stock runs in order, as if ``refresh_prices`` was called for one after another.
 
     Restart dates, batches and indicators of all runs come from one plan, in which each run sees
-    what the stored prices and the runs before it hold. A run that breaks a storage rule is
-    rejected by itself: the runs before it are written, then the rest is planned anew without it.
+    what the stored prices and the runs before it hold. Runs that break a storage rule are
+    rejected by themselves; all of them are found before anything is written. The first rejected
+    run and those before it become valid in one commit, all later runs in a second one.
 
     ``landed`` and ``requests`` hold the rows of these runs. Without ``job_ids``, the next ids are
     taken, and failed fetches are logged under their run's id, as ``refresh_prices`` does. By default the active companies of
@@ -233,49 +235,74 @@ def refresh_prices_of_runs(store: Store, landed: DataFrame, requests: DataFrame,
         tickers = incremental.active_tickers(store.read("company"))
         landed, active = landed.join(tickers, "ticker", "left_semi"), dict.fromkeys(runs, tickers.count())
     with audited(store, "stock_etl", at, list(jobs.values())) as job:
-        bars, _ = written(clean_bars(landed, keep=("run_id", *LANDING)), "bars")
+        job.at_step("extract", "select_refresh_bars")
+        tail = stored_tail(store)
+        bars = incremental.loadable_bars(
+            clean_bars(landed.where(F.col("run_id").isin(runs)), keep=("run_id", *LANDING)), tail)
+        values = [c for c in bars.columns if c not in ("ticker", "run_id", "trade_date")]
+        bars, _ = written(bars.groupBy("ticker", "run_id", "trade_date").agg(
+            F.max_by(F.struct(*values), F.struct(*LANDING)).alias("v")).select(
+            "ticker", "run_id", "trade_date", "v.*"), "bars")
+        days, _ = written(incremental.known_days(bars, tail), "days")
         errors, _ = written(audit.fetch_errors(requests).withColumn("run_id", F.col("job_id")), "errors")
         if job_ids:
             errors = errors.withColumn("job_id", _job_of(F.col("run_id"), jobs))
         failed = dict(errors.groupBy("run_id").count().collect())
-        while runs:
-            job.at_step("extract", "select_refresh_bars")
-            tail = stored_tail(store)
-            left = incremental.bars_by_restart(bars.where(F.col("run_id").isin(runs)), tail)
-            values = [c for c in left.columns if c not in ("ticker", "run_id", "trade_date")]
-            batch, _ = written(left.groupBy("ticker", "run_id", "trade_date").agg(
-                F.max_by(F.struct(*values), F.struct(*LANDING)).alias("v")).select(
-                "ticker", "run_id", "trade_date", "v.*"), "batch")
-            job.at_step("load", "validate_price_batch")
-            found = {r.run_id: r for r in batch.groupBy("run_id").agg(
-                F.count_if(_breach()).alias("bad"), F.count_distinct("ticker").alias("n")).collect()}
-            rejected = min((run for run, r in found.items() if r.bad), default=None)
-            good = [run for run in runs if rejected is None or run < rejected]
+        job.at_step("load", "validate_price_batch")
+        rejected = _rejected_runs(bars, days)
+        batch, _ = written(incremental.bars_from(
+            bars.where(~F.col("run_id").isin(list(rejected))),
+            incremental.restart_dates(days, list(rejected))), "batch")
+        loaded = dict(batch.groupBy("run_id").agg(F.count_distinct("ticker")).collect())
+
+        first_rejected = min(rejected, default=runs[-1] if runs else 0)
+        for part in ([run for run in runs if run <= first_rejected],
+                     [run for run in runs if run > first_rejected]):
+            if not part:
+                continue
+            job.job_ids = [jobs[run] for run in runs if run >= part[0]]
+            good = [run for run in part if run not in rejected]
             with store.transaction():
-                if found.keys() & set(good):
-                    batch = batch.where(F.col("run_id").isin(good))
+                if loaded.keys() & set(good):
+                    tail, new = stored_tail(store), batch.where(F.col("run_id").isin(good))
                     job.at_step("transform", "compute_indicators")
-                    rows, _ = written(incremental.indicators_by_run(batch, tail), "indicators")
+                    rows, _ = written(incremental.indicators_by_run(new, tail), "indicators")
                     job.at_step("load", "upsert_indicators")
                     merge_indicators_into(store, rows, at)
                     job.at_step("load", "upsert_prices")
-                    newest, _ = written(newest_bars(batch, ("run_id",)), "newest")
+                    newest, _ = written(newest_bars(new, ("run_id",)), "newest")
                     merge_prices_into(store, newest, at, tail)
                 if failed.keys() & set(good):
                     job.at_step("load", "append_errors")
                     job.log_errors(errors.where(F.col("run_id").isin(good)))
                 job.at_step("load", "finish_job")
                 if good:
-                    job.finish({jobs[run]: (active[run], found[run].n if run in found else 0,
-                                            failed.get(run, 0)) for run in good})
-                if rejected is not None:
+                    job.finish({jobs[run]: (active[run], loaded.get(run, 0), failed.get(run, 0))
+                                for run in good})
+                if len(good) < len(part):
                     job.at_step("load", "validate_price_batch")
-                    job.reject(_rejection(found[rejected].bad), jobs[rejected])
-                    good.append(rejected)
+                    job.reject({jobs[run]: _rejection(rejected[run]) for run in part
+                                if run in rejected})
                 if applied:
-                    applied(good)
-            runs = [run for run in runs if run not in good]
-            job.job_ids = [jobs[run] for run in runs]
+                    applied(part)
+
+
+def _rejected_runs(bars: DataFrame, days: DataFrame) -> dict[int, int]:
+    """The runs whose batch breaks a storage rule, with the number of such rows.
+
+    A rejected run leaves no days behind, so later runs may restart earlier and reach further
+    breaches. Only the breaches and the newest days of each run are looked at again for that,
+    until no run is added.
+    """
+    breaches, _ = written(bars.where(_breach()).select("ticker", "run_id", "trade_date"), "breaches")
+    days, _ = written(days.join(breaches.select("ticker").distinct(), "ticker", "left_semi"), "days")
+    rejected = {}
+    while True:
+        found = dict(incremental.bars_from(
+            breaches, incremental.restart_dates(days, list(rejected))).groupBy("run_id").count().collect())
+        if found.keys() == rejected.keys():
+            return found
+        rejected = found
 
 
 def refresh_companies(store: Store, at: dt.datetime | None = None) -> int:
