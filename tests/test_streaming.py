@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.operators import incremental
 from tickerlake.operators.incremental import bars_by_restart
 from tickerlake.plans import jobs
 from tickerlake.sources.tables import load
@@ -136,3 +137,28 @@ def test_rejected_runs_do_not_make_the_others_load_again(spark, data_dir, tmp_pa
         assert rows(stores[0], table) == rows(stores[1], table)
     failed = stores[0].read("etl_job_history").orderBy(F.desc("job_id")).limit(7).collect()[::-1]
     assert [r.job_status == "failed" for r in failed] == [i in (1, 3, 5) for i in range(7)]
+
+
+def test_indicators_of_many_runs_do_not_repeat_the_history(spark, monkeypatch):
+    # Made-up bars: the first run loads 300 days, each later one the two newest and a new one.
+    # Run 9 lacks its middle day, so that day keeps the value of run 8.
+    loaded = [(1, day) for day in range(300)] + [
+        (run, 296 + run + i) for run in range(2, 22) for i in range(3) if (run, i) != (9, 1)]
+    bars = spark.createDataFrame([(run, day, 10.0 + run + day) for run, day in loaded],
+                                 "run_id long, day int, adj_close_price double").select(
+        F.lit("MADEUP").alias("ticker"), "run_id", F.expr("date'2024-01-01' + day").alias("trade_date"),
+        "adj_close_price", F.lit(5).cast("long").alias("volume"),
+        F.when(F.col("run_id") > 1, F.to_date(F.lit("2024-01-01"))).alias("start_date"))
+    stored = spark.createDataFrame([], schemas.DAILY_STOCK_PRICE)
+    series, compute = [], incremental.with_indicators
+    monkeypatch.setattr(incremental, "with_indicators",
+                        lambda rows, **how: series.append(rows) or compute(rows, **how))
+    found = {r.trade_date: r for r in incremental.indicators_by_run(bars, stored).collect()}
+    assert len(found) == len({day for _, day in loaded})
+    assert sum(rows.count() for rows in series) < 3 * len(found)
+
+    for day in (150, 306, 310, 318):
+        at = max(run for run, d in loaded if d == day)
+        known = {d: 10.0 + run + d for run, d in loaded if run <= at}
+        last = [known[d] for d in sorted(known) if d <= day][-5:]
+        assert float(found[dt.date(2024, 1, 1) + dt.timedelta(day)].ma5) == pytest.approx(sum(last) / 5)

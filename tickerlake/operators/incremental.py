@@ -163,22 +163,45 @@ def indicators_by_run(bars: DataFrame, prices: DataFrame) -> DataFrame:
     ``bars`` has one bar for each ticker, run and day, with ``start_date`` as above. The last run
     that loaded a day gives its indicators, from the values that the stored prices and the runs
     up to that one had. A backfilled ticker has nothing but the run's own bars.
+
+    Runs load days in order, so nearly always these are the values that stay. One pass over the
+    final series then gives the indicators. Only days that follow one which a later run loaded, or
+    which a backfill did not know, are computed from the series as it was at their run.
     """
     bars = bars.select("ticker", "run_id", "trade_date", "volume",
                        to_price("adj_close_price").alias("adj_close_price"),
                        F.col("start_date").isNull().alias("alone"))
-    runs = bars.select("ticker", "alone", F.col("run_id").alias("of_run")).distinct()
-    stored = newest_rows(prices).withColumn("run_id", F.lit(None).cast("long"))
-    known = stored.unionByName(bars.drop("alone")).join(runs, "ticker").where(
+    stored = newest_rows(prices).withColumns({
+        "run_id": F.lit(None).cast("long"), "alone": F.lit(False)})
+    versions = stored.unionByName(bars)
+    run = F.coalesce("run_id", F.lit(-2 ** 63))
+    last = F.max_by(F.struct("adj_close_price", "volume", "run_id", "alone"), run)
+    final = versions.groupBy("ticker", "trade_date").agg(last.alias("v")).select(
+        "ticker", "trade_date", "v.*")
+
+    w = Window.partitionBy("ticker").orderBy("trade_date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changed = (run != F.lag(run).over(w)).cast("int")
+    before = max(schemas.MA_WINDOWS) - 1
+    marked = (with_indicators(final)
+              .withColumns({"_newest": F.max(run).over(so_far), "_changed": changed})
+              .withColumn("_changes", F.coalesce(F.sum("_changed").over(so_far), F.lit(0)))
+              .withColumn("_own", F.col("_changes") == F.lag("_changes", before, 0).over(w))
+              .where(F.col("run_id").isNotNull()))
+    as_known = (F.col("_newest") <= F.col("run_id")) & (~F.col("alone") | F.col("_own"))
+    settled = marked.where(as_known).select(*schemas.INDICATOR_COLUMNS)
+
+    others = marked.where(~as_known).select("ticker", "trade_date", "alone", F.col("run_id").alias("of_run"))
+    known = versions.drop("alone").join(
+        others.select("ticker", "alone", "of_run").distinct(), "ticker").where(
         F.when(F.col("alone"), F.col("run_id") == F.col("of_run"))
         .otherwise(F.coalesce(F.col("run_id") <= F.col("of_run"), F.lit(True))))
-    last = F.max_by(F.struct("adj_close_price", "volume", "run_id"),
-                    F.coalesce("run_id", F.lit(-2 ** 63)))
+    last = F.max_by(F.struct("adj_close_price", "volume"), run)
     series = known.groupBy("ticker", "of_run", "trade_date").agg(last.alias("v")).select(
         "ticker", "of_run", "trade_date", "v.*")
-    rows = with_indicators(series, partition=["ticker", "of_run"]).where("run_id = of_run")
-    newest = F.max_by(F.struct(*schemas.INDICATOR_VALUE_COLUMNS), "of_run")
-    return rows.groupBy(*schemas.KEY).agg(newest.alias("v")).select(*schemas.KEY, "v.*")
+    rows = with_indicators(series, partition=["ticker", "of_run"]).join(
+        others.drop("alone"), ["ticker", "of_run", "trade_date"], "left_semi")
+    return settled.unionByName(rows.select(*schemas.INDICATOR_COLUMNS))
 
 
 def missing_tickers(plan: DataFrame, landed: DataFrame) -> DataFrame:
