@@ -37,6 +37,18 @@ def test_documents_come_back_in_order(spark, monkeypatch):
     assert [r.n_tokens for r in got] == list(map(len, expected))
 
 
+def test_words_are_encoded_as_in_a_whole_text_within_a_bounded_memory(monkeypatch):
+    monkeypatch.setattr(tp, "CACHED_WORDS", 100)
+    marks = [chr(i) for i in range(0x3100)]
+    texts = [" ".join(f"Ab{m}c's {m}{m}1 {m} É{m}x.'s {m}Z?!" for m in marks[i::40]) for i in range(40)]
+    plain, words = Tokenizer.from_file(PATH), tp.WordTokenizer(PATH)
+    plain.encode_special_tokens = True
+    for text in texts + ["<|endoftext|>Don't <|startoftext|> x" + "Y" * 5000]:
+        ids = np.frombuffer(words.encode(text), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+        assert len(words) <= 100
+
+
 def test_an_empty_table_gives_an_empty_file(spark):
     path = work_dir(spark, "tokens")
     tp.write_tokens(empty(spark), path, PATH, 2)
